@@ -1,33 +1 @@
-"""Country jobs built from the operators.
-
-Each ``.sql`` file beside the modules is reference SQL (DuckDB dialect) stating
-what the job of the same name returns, over the landed tables registered as
-views under their own names. Tests compare the Spark jobs with them.
-``{{name}}`` inside a file includes the common table expressions of
-``name.sql``.
-"""
-
-from __future__ import annotations
-
-import re
-from pathlib import Path
-
-_SQL_DIR = Path(__file__).resolve().parent
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
-
-
-def reference_sql(name: str) -> str:
-    """Reference SQL of job ``name`` with its includes expanded."""
-    text = (_SQL_DIR / f"{name}.sql").read_text()
-    body = "\n".join(line for line in text.splitlines() if not line.startswith("-- "))
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), body)
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have reference SQL (include-only fragments excluded)."""
-    names = []
-    for path in sorted(_SQL_DIR.glob("*.sql")):
-        if path.read_text().lstrip().lower().startswith("-- reference sql (duckdb): fragment"):
-            continue
-        names.append(path.stem)
-    return names
+"""Country jobs built from the operators: building, warehouse questions, per-run reports, loads."""

@@ -124,13 +124,20 @@ def pair_records(walked: DataFrame, geography: DataFrame, name_keys: DataFrame |
                        hot=hot, salt_cols=[RUN, "pos"], rows_per_salt=rows_per_salt)
 
 
+def unnumbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
+                     carry: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
+                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Pairs of every run, without ids: for reports that only count or group them."""
+    walked = profile_walk(profile, deduplicate, carry, width)
+    geo = first_landed_geography(geography, deduplicate)
+    return pair_records(walked, geo, profile_name_keys(profile), rows_per_salt)
+
+
 def numbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
                    carry: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
                    rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Pairs of every run with ``countryId``: 1, 2, ... by profile pos, then geography pos."""
-    walked = profile_walk(profile, deduplicate, carry, width)
-    geo = first_landed_geography(geography, deduplicate)
-    pairs = pair_records(walked, geo, profile_name_keys(profile), rows_per_salt)
+    pairs = unnumbered_pairs(profile, geography, deduplicate, carry, width, rows_per_salt)
     return assign_row_ids(pairs, [RUN], ["pos", "g_pos"], "countryId", width)
 
 
@@ -150,9 +157,9 @@ def flat_columns(pairs: DataFrame) -> list:
     ]
 
 
-def typed_columns(pairs: DataFrame) -> list:
-    """The typed table's columns over ``numbered_pairs`` rows."""
-    return [
+def typed_columns(pairs: DataFrame, with_ids: bool = True) -> list:
+    """The typed table's columns over ``numbered_pairs`` (or, without ids, ``unnumbered_pairs``) rows."""
+    cols = [
         F.col(RUN), F.col("startOfWeek"), F.col("commonName"), F.col("officialName"),
         F.col("independent"), F.col("unMember"),
         F.col("currency.code").alias("currencyCode"), F.col("currency.name").alias("currencyName"),
@@ -161,8 +168,20 @@ def typed_columns(pairs: DataFrame) -> list:
         empty_if_null("languageNames").alias("languages"), F.col("g_area").alias("area"),
         F.col("g_population").alias("population"),
         empty_if_null("g_continents").alias("continents"),
-        dialling_codes("iddRoot", "iddSuffixes").alias("idd"), F.col("countryId"),
+        dialling_codes("iddRoot", "iddSuffixes").alias("idd"),
     ]
+    return cols + [F.col("countryId")] if with_ids else cols
+
+
+def typed_rows(profile: DataFrame, geography: DataFrame, with_ids: bool = True,
+               deduplicate: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
+               rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Rows of the typed table; ``with_ids=False`` skips numbering for reports that do not show ids."""
+    if with_ids:
+        pairs = numbered_pairs(profile, geography, deduplicate, False, width, rows_per_salt)
+    else:
+        pairs = unnumbered_pairs(profile, geography, deduplicate, False, width, rows_per_salt)
+    return pairs.select(*typed_columns(pairs, with_ids))
 
 
 def build_country_data(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
@@ -177,8 +196,7 @@ def build_countries(profile: DataFrame, geography: DataFrame, deduplicate: bool
                     width: int = DEFAULT_BUCKET_WIDTH,
                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The typed country table of every run: real lists, nothing carried between records."""
-    pairs = numbered_pairs(profile, geography, deduplicate, False, width, rows_per_salt)
-    return pairs.select(*typed_columns(pairs))
+    return typed_rows(profile, geography, True, deduplicate, width, rows_per_salt)
 
 
 def flatten_profile(profile: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
