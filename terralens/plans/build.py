@@ -52,7 +52,7 @@ from terralens.operators.ordered import (
 )
 
 RUN = "run_id"
-FIRST_LANDED = [F.col("landed_at").asc(), F.col("record_id").asc()]
+FIRST_LANDED = ["landed_at", "record_id"]  # earliest landing first, then smallest record id
 
 FLAT_COLUMNS = ["startOfWeek", "commonName", "officialName", "independent", "unNumber",
                 "currencyCode", "currencyName", "currencySymbol", "capital", "region",
