@@ -80,9 +80,14 @@ def profile_duplicates(df: DataFrame, columns: Sequence[str] | None = None) -> D
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """``(column_name, approx_distinct)``: HyperLogLog++ estimate of distinct non-NULL values.
 
+    Each value is hashed to 64 bits and the columns are unpivoted into one
+    ``(column_name, hash)`` stream, so a single grouped estimator serves every
+    column; map-side partial aggregation ships one sketch per column and task.
     ``rsd`` is the relative standard deviation; 0.01 keeps every estimate well
     inside a 5% error bound.
     """
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("long").alias(c) for c in columns])
-    return _unpivot(wide, [], columns, "approx_distinct")
+    hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in columns])
+    stream = hashed.unpivot([], columns, "column_name", "_hash")
+    return stream.groupBy("column_name").agg(
+        F.approx_count_distinct("_hash", rsd).cast("long").alias("approx_distinct"))
