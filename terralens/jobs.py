@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terralens.plans import build, runs, typed, warehouse
+import uuid
+
+from terralens.plans import build, loads, runs, typed, warehouse
 from terralens.sources import responses as resp
 from terralens.sources.tables import (
     COUNTRY_DATA,
@@ -241,3 +243,27 @@ def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.distinct_country_rows(_warehouse(spark, data_dir))
+
+
+# Loads. They write before returning their report.
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.warehouse_load(*_feeds(spark, data_dir), table=loads.DEFAULT_TABLE)
+
+
+def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.replace_load(*_feeds(spark, data_dir), table=loads.DEFAULT_TABLE)
+
+
+def load_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_from_responses(_responses(spark, data_dir), table="staging.country_data_from_responses")
+
+
+# An in-process database only this Spark process sees; point ``url`` at a
+# shared database on a cluster.
+RELATIONAL_URL = "jdbc:derby:memory:terralens;create=true"
+
+
+def relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = f"country_data_{uuid.uuid4().hex[:8]}"
+    return loads.relational_load(*_feeds(spark, data_dir), url=RELATIONAL_URL, table=table)

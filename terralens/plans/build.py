@@ -65,10 +65,10 @@ TYPED_COLUMNS = ["startOfWeek", "commonName", "officialName", "independent", "un
 def first_landed_geography(geography: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Geography records, one per (run, position): run_id, pos, nameCommon, area, population, continents."""
     cols = [RUN, "pos", F.col("name.common").alias("nameCommon"), "area", "population", "continents"]
-    if deduplicate:
-        geography = first_delivery(geography.select(*cols, "landed_at", "record_id"),
-                                   [RUN, "pos"], FIRST_LANDED)
-    return geography.select(RUN, "pos", "nameCommon", "area", "population", "continents")
+    if not deduplicate:
+        return geography.select(*cols)
+    rows = first_delivery(geography.select(*cols, *FIRST_LANDED), [RUN, "pos"], FIRST_LANDED)
+    return rows.drop(*FIRST_LANDED)
 
 
 def profile_walk(profile: DataFrame, deduplicate: bool = True, carry: bool = True,
