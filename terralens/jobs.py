@@ -8,11 +8,12 @@ load jobs, which write before they return their report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+
 from terralens.plans import build, loads, runs, typed, warehouse
+from terralens.session import checkpoint_root, warehouse_root
 from terralens.sources import responses as resp
 from terralens.sources.tables import (
     COUNTRY_DATA,
@@ -20,7 +21,10 @@ from terralens.sources.tables import (
     GEOGRAPHY_FEED,
     PROFILE_FEED,
     read_table,
+    stream_table,
 )
+from terralens.streaming import feeds as stream_feeds
+from terralens.streaming import responses as stream_responses
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -256,7 +260,8 @@ def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_from_responses(_responses(spark, data_dir), table="staging.country_data_from_responses")
+    return loads.load_from_responses(_responses(spark, data_dir),
+                                     table="staging.country_data_from_responses")
 
 
 # An in-process database only this Spark process sees; point ``url`` at a
@@ -267,3 +272,44 @@ RELATIONAL_URL = "jdbc:derby:memory:terralens;create=true"
 def relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"country_data_{uuid.uuid4().hex[:8]}"
     return loads.relational_load(*_feeds(spark, data_dir), url=RELATIONAL_URL, table=table)
+
+
+# Streams. Each call is a fresh deployment: it gets its own checkpoint and
+# output folders, processes everything available, and returns the resulting
+# table. Restarting with the same folders resumes where a stopped run left off.
+
+def _stream_folders(spark: SparkSession, name: str) -> dict[str, str]:
+    tag = f"{name}-{uuid.uuid4().hex[:8]}"
+    return {"checkpoint": f"{checkpoint_root(spark)}/streams/{tag}",
+            "target": f"{warehouse_root(spark)}/streams/{tag}/target",
+            "landed": f"{warehouse_root(spark)}/streams/{tag}/landed"}
+
+
+def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _stream_folders(spark, "feed_dedup")
+    stream_feeds.stream_feed_dedup(stream_table(spark, data_dir, PROFILE_FEED),
+                                   f["target"], f["checkpoint"]).awaitTermination()
+    return stream_feeds.read_first_deliveries(spark, f["target"])
+
+
+def stream_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _stream_folders(spark, "landing_lag")
+    stream_feeds.stream_landing_lag(stream_table(spark, data_dir, PROFILE_FEED),
+                                    stream_table(spark, data_dir, GEOGRAPHY_FEED),
+                                    f["target"], f["checkpoint"]).awaitTermination()
+    return stream_feeds.read_landing_lag(spark, f["target"])
+
+
+def stream_country_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _stream_folders(spark, "country_build")
+    stream_feeds.stream_country_build(stream_table(spark, data_dir, PROFILE_FEED),
+                                      stream_table(spark, data_dir, GEOGRAPHY_FEED),
+                                      f["landed"], f["target"], f["checkpoint"]).awaitTermination()
+    return stream_feeds.read_country_build(spark, f["target"])
+
+
+def stream_response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _stream_folders(spark, "response_decode")
+    stream_responses.stream_response_decode(stream_table(spark, data_dir, FEED_RESPONSES),
+                                            f["landed"], f["target"], f["checkpoint"]).awaitTermination()
+    return stream_responses.read_decoded(spark, f["target"])

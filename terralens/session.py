@@ -29,12 +29,18 @@ def build_session(app_name: str = "terralens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and staged tables live under it, so that work
-    survives the loss of an executor. The folder must be set on the session.
+    Staged tables and streaming checkpoints live under it, so that work
+    survives the loss of an executor. When the session names none, a folder
+    under the session's warehouse (shared storage, like the tables) is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """The session's warehouse folder, where tables and streaming outputs are kept."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
