@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terralens.plans import build, loads, runs, typed, warehouse
+from terralens.plans import build, loads, recommend, runs, typed, warehouse
 from terralens.session import checkpoint_root, warehouse_root
 from terralens.sources import responses as resp
 from terralens.sources.tables import (
@@ -249,6 +249,17 @@ def distinct_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.distinct_country_rows(_warehouse(spark, data_dir))
 
 
+# A traveller who speaks French, likes Europe and Africa, holds euros and
+# looks for small independent markets.
+SAMPLE_PREFERENCES = recommend.Preferences(language="French", regions=("Europe", "Africa"),
+                                           currency="Euro", max_population=5_000_000,
+                                           independent_only=True)
+
+
+def destination_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_destinations(_warehouse(spark, data_dir), SAMPLE_PREFERENCES, k=10)
+
+
 # Loads. They write before returning their report.
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +267,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.replace_load(*_feeds(spark, data_dir), table=loads.DEFAULT_TABLE)
+    return loads.replace_load(*_feeds(spark, data_dir), table="staging.country_data_replaced")
 
 
 def load_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
