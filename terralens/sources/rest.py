@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from terralens.session import checkpoint_root
+
 # Fields each feed is asked for.
 PROFILE_FIELDS = ["name", "independent", "unMember", "startOfWeek", "currencies", "idd", "capital",
                   "languages", "region", "subregion"]
@@ -52,6 +54,8 @@ class RestFeedReader(DataSourceReader):
         import urllib.error
         import urllib.request
 
+        if partition is None:  # no URLs: Spark asks for one empty partition
+            return
         request_no = partition.value
         url = with_fields(self.urls[request_no], self.fields)
         try:
@@ -98,15 +102,18 @@ def fetch_feed(spark: SparkSession, urls: Sequence[str], feed: str, fields: Sequ
 def fetch_run(spark: SparkSession, run_id: int, profile_urls: Sequence[str],
               geography_urls: Sequence[str], timeout: float = 30.0,
               fail_on_error: bool = True) -> DataFrame:
-    """Fetch both feeds of one run, shaped like the landed responses table.
+    """Fetch both feeds of one run once, shaped like the landed responses table.
 
-    ``response_id`` is a hash of run, feed, page and fetch time, so responses
-    of later retries get new ids.
+    The pages are landed in the shared checkpoint folder before they are
+    returned: the decoder reads its input twice, and a second fetch could
+    see other bodies. ``response_id`` hashes run, feed and page number.
     """
     pages = fetch_feed(spark, profile_urls, "profile", PROFILE_FIELDS, timeout, fail_on_error) \
         .unionByName(fetch_feed(spark, geography_urls, "geography", GEOGRAPHY_FIELDS, timeout,
                                 fail_on_error))
-    return pages.select(
-        F.xxhash64(F.lit(run_id), "feed", "request_no", "fetched_at").alias("response_id"),
+    shaped = pages.select(
+        F.xxhash64(F.lit(run_id), "feed", "request_no").alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"), "feed", "request_no", "fetched_at",
         "http_status", "body")
+    checkpoint_root(spark)
+    return shaped.checkpoint(eager=True)
