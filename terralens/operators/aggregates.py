@@ -89,5 +89,9 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: fl
     columns = list(columns or df.columns)
     hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in columns])
     stream = hashed.unpivot([], columns, "column_name", "_hash")
-    return stream.groupBy("column_name").agg(
+    sketches = stream.groupBy("column_name").agg(
         F.approx_count_distinct("_hash", rsd).cast("long").alias("approx_distinct"))
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(sketches), "column_name", "left") \
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"))

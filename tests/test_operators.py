@@ -13,7 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from terralens.functions import half_up_percent, list_to_text, split_list
+from terralens.plans.warehouse import region_distribution
 from terralens.operators import (
+    approx_distinct,
     assign_row_ids,
     carry_forward,
     count_distinct_values,
@@ -144,3 +146,18 @@ def test_half_up_percent_is_exact(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a long, b long")
     got = [r[0] for r in df.select(half_up_percent("a", "b")).collect()]
     assert got == [p[2] for p in pairs]
+
+
+def test_approx_distinct_covers_every_column_even_when_empty(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 1), (None, 2)], "s string, n int")
+    assert {r.column_name: r.approx_distinct for r in approx_distinct(df).collect()} == {"s": 2, "n": 2}
+    empty = df.limit(0)
+    assert {r.column_name: r.approx_distinct for r in approx_distinct(empty).collect()} == {"s": 0, "n": 0}
+
+
+def test_region_shares_match_the_published_split(spark):
+    split = {"Africa": 59, "Americas": 56, "Europe": 53, "Asia": 50, "Oceania": 27, "Antarctic": 5}
+    df = spark.createDataFrame([(r,) for r, n in split.items() for _ in range(n)], "region string")
+    got = {r.region: (r.n_countries, r.pct) for r in region_distribution(df).collect()}
+    assert got == {"Africa": (59, 23.6), "Americas": (56, 22.4), "Europe": (53, 21.2),
+                   "Asia": (50, 20.0), "Oceania": (27, 10.8), "Antarctic": (5, 2.0)}
