@@ -6,6 +6,11 @@ fixed-width buckets instead: each bucket is handled by its own task, and only a
 one-row summary per bucket goes through a small second window that turns the
 summaries into per-bucket offsets or seeds. The result equals the global
 window, while no task ever holds more than one bucket.
+
+Group and order columns must not be NULL (run ids and feed positions never
+are). The per-bucket summaries are re-derived from the same input; Spark
+prunes that branch to the key and value columns it needs, which costs far
+less than materialising the full rows.
 """
 
 from __future__ import annotations
@@ -44,10 +49,12 @@ def first_delivery(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[
             .drop("_delivery_rank"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+def _equal_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Plain equality on non-NULL keys; it lets Spark drop the summary join where no
+    summary column is used (the right side is unique on the keys)."""
     cond = None
     for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
+        c = left[lc] == right[rc]
         cond = c if cond is None else cond & c
     return cond
 
@@ -89,7 +96,7 @@ def carry_forward(df: DataFrame, group_cols: Sequence[str], order_col: str,
         *[F.last(F.col(f"_last_{c}"), ignorenulls=True).over(w_seed).alias(f"_seed_{c}")
           for c in value_cols])
 
-    joined = filled.join(seeds, _null_safe_on(filled, seeds, [(c, f"_s_{c}") for c in part]), "left")
+    joined = filled.join(seeds, _equal_on(filled, seeds, [(c, f"_s_{c}") for c in part]), "left")
     out = joined.select(
         *[filled[c] for c in df.columns],
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_seed_{c}")).alias(f"{c}{suffix}") for c in value_cols])
@@ -115,6 +122,6 @@ def assign_row_ids(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in part],
                            F.coalesce(F.sum("_size").over(w_off), F.lit(0)).alias("_offset"))
 
-    joined = numbered.join(offsets, _null_safe_on(numbered, offsets, [(c, f"_o_{c}") for c in part]), "left")
+    joined = numbered.join(offsets, _equal_on(numbered, offsets, [(c, f"_o_{c}") for c in part]), "left")
     return joined.select(*[numbered[c] for c in df.columns],
                          (F.col("_offset") + F.col("_in_rank")).cast("long").alias(name))
