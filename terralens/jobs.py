@@ -87,6 +87,10 @@ def approx_distinct_names_per_run(spark: SparkSession, data_dir: str) -> DataFra
     return runs.approx_distinct_names_per_run(*_feeds(spark, data_dir))
 
 
+def territory_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.territory_churn(read_table(spark, data_dir, PROFILE_FEED))
+
+
 # Per-run questions on the typed table.
 
 def typed_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:

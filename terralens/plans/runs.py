@@ -9,7 +9,7 @@ small even when one name covers a large share of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terralens.operators.aggregates import profile_nulls
@@ -122,3 +122,31 @@ def approx_distinct_names_per_run(profile: DataFrame, geography: DataFrame,
         .unionByName(_raw_names(geography).withColumn("feed", F.lit(GEOGRAPHY)))
     return names.groupBy(RUN, "feed") \
         .agg(F.approx_count_distinct("commonName", rsd).cast("long").alias("approx_names"))
+
+
+def territory_churn(profile: DataFrame) -> DataFrame:
+    """Per run: display names new since the previous run, and names the previous run had but this one lacks.
+
+    Runs are ordered by their first fetch time. Names are compared exactly,
+    NULL as a name of its own. Each run's names are first reduced to distinct
+    (run, name) keys, so a name repeated many times in a run costs one row.
+    Columns: run_id, previous_run_id, commonName, change ('added' or 'removed').
+    """
+    names = first_landed_names(profile, PROFILE).select(RUN, "commonName").distinct()
+    order = profile.groupBy(RUN).agg(F.min("fetched_at").alias("_first_fetch"))
+    w = Window.orderBy("_first_fetch", RUN)
+    pairs = order.select(RUN, F.lag(RUN).over(w).alias("previous_run_id")) \
+        .filter(F.col("previous_run_id").isNotNull())
+    current = names.join(pairs, RUN)
+    previous = names.select(F.col(RUN).alias("previous_run_id"), F.col("commonName").alias("_prev_name"))
+    cond_cur = (current["previous_run_id"] == previous["previous_run_id"]) & \
+        current["commonName"].eqNullSafe(previous["_prev_name"])
+    added = current.join(previous, cond_cur, "left_anti") \
+        .select(RUN, "previous_run_id", "commonName", F.lit("added").alias("change"))
+    prev_of = pairs.join(previous, "previous_run_id")
+    now = names.select(F.col(RUN).alias("_now_run"), F.col("commonName").alias("_now_name"))
+    cond_prev = (prev_of[RUN] == now["_now_run"]) & prev_of["_prev_name"].eqNullSafe(now["_now_name"])
+    removed = prev_of.join(now, cond_prev, "left_anti") \
+        .select(RUN, "previous_run_id", F.col("_prev_name").alias("commonName"),
+                F.lit("removed").alias("change"))
+    return added.unionByName(removed)
