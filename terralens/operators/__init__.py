@@ -15,6 +15,7 @@ from terralens.operators.ordered import (
     assign_row_ids,
     carry_forward,
     first_delivery,
+    running_total,
     with_order_bucket,
 )
 from terralens.operators.ranking import top_k, top_n_per_group
@@ -22,6 +23,6 @@ from terralens.operators.ranking import top_k, top_n_per_group
 __all__ = [
     "DEFAULT_BUCKET_WIDTH", "approx_distinct", "assign_row_ids", "carry_forward",
     "count_by_group", "count_distinct_values", "count_non_null", "first_delivery",
-    "hot_keys", "null_safe_condition", "profile_duplicates", "profile_nulls",
+    "hot_keys", "null_safe_condition", "profile_duplicates", "profile_nulls", "running_total",
     "salted_join", "share_by_group", "top_k", "top_n_per_group", "with_order_bucket",
 ]

@@ -125,3 +125,24 @@ def assign_row_ids(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     joined = numbered.join(offsets, _equal_on(numbered, offsets, [(c, f"_o_{c}") for c in part]), "left")
     return joined.select(*[numbered[c] for c in df.columns],
                          (F.col("_offset") + F.col("_in_rank")).cast("long").alias(name))
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
+                  name: str = "running_total", width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over the group's earlier rows (0 for the first).
+
+    Rows are ordered by ``order_col``, which must be unique within a group.
+    Each bucket sums its own rows; a running sum over the per-bucket totals
+    gives every bucket its offset.
+    """
+    b = with_order_bucket(df, group_cols, order_col, width)
+    part = [*group_cols, BUCKET]
+    w_in = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.withColumn("_in_total", F.coalesce(F.sum(value_col).over(w_in), F.lit(0)))
+    totals = b.groupBy(*part).agg(F.sum(value_col).alias("_bucket_total"))
+    w_off = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(c).alias(f"_o_{c}") for c in part],
+                            F.coalesce(F.sum("_bucket_total").over(w_off), F.lit(0)).alias("_offset"))
+    joined = inner.join(offsets, _equal_on(inner, offsets, [(c, f"_o_{c}") for c in part]), "left")
+    return joined.select(*[inner[c] for c in df.columns],
+                         (F.col("_offset") + F.col("_in_total")).alias(name))

@@ -141,9 +141,9 @@ def numbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool =
     return assign_row_ids(pairs, [RUN], ["pos", "g_pos"], "countryId", width)
 
 
-def flat_columns(pairs: DataFrame) -> list:
-    """The flat table's columns over ``numbered_pairs`` rows with carried values."""
-    return [
+def flat_columns(pairs: DataFrame, with_ids: bool = True) -> list:
+    """The flat table's columns over ``numbered_pairs`` (or, without ids, ``unnumbered_pairs``) rows."""
+    cols = [
         F.col(RUN), F.col("startOfWeek"), F.col("commonName"), F.col("officialName"),
         F.col("independent"), F.col("unMember").alias("unNumber"),
         F.col("codeSymbol_carried.code").alias("currencyCode"),
@@ -153,8 +153,9 @@ def flat_columns(pairs: DataFrame) -> list:
         F.col("languageText_carried").alias("languages"), F.col("g_area").alias("area"),
         F.col("g_population").alias("population"),
         list_to_text("g_continents").alias("continents"),
-        dialling_text("iddRoot", "iddSuffixes").alias("idd"), F.col("countryId"),
+        dialling_text("iddRoot", "iddSuffixes").alias("idd"),
     ]
+    return cols + [F.col("countryId")] if with_ids else cols
 
 
 def typed_columns(pairs: DataFrame, with_ids: bool = True) -> list:

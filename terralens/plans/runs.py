@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terralens.operators.aggregates import profile_nulls
 from terralens.operators.joins import ROWS_PER_SALT, hot_keys, null_safe_condition, salted_join
 from terralens.operators.ordered import first_delivery
 from terralens.plans.build import (
     FIRST_LANDED,
     RUN,
-    build_country_data,
+    flat_columns,
     unnumbered_pairs,
 )
 
@@ -106,9 +105,17 @@ def carried_values_report(profile: DataFrame, geography: DataFrame,
 
 def run_null_profile(profile: DataFrame, geography: DataFrame,
                      rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Per run and flat-table column: the number of NULL values."""
-    flat = build_country_data(profile, geography, rows_per_salt=rows_per_salt)
-    return profile_nulls(flat, [c for c in flat.columns if c != RUN], per=[RUN])
+    """Per run and flat-table column: the number of NULL values.
+
+    Every pair gets a ``countryId``, so that column has no NULLs; the pairs
+    are therefore counted without the numbering pass.
+    """
+    pairs = unnumbered_pairs(profile, geography, rows_per_salt=rows_per_salt)
+    flat = pairs.select(*flat_columns(pairs, with_ids=False))
+    columns = [c for c in flat.columns if c != RUN]
+    wide = flat.groupBy(RUN).agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns],
+                                 F.lit(0).cast("long").alias("countryId"))
+    return wide.unpivot([RUN], [*columns, "countryId"], "column_name", "null_count")
 
 
 def approx_distinct_names_per_run(profile: DataFrame, geography: DataFrame,

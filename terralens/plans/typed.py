@@ -53,6 +53,7 @@ def language_country_counts(profile: DataFrame, geography: DataFrame,
     """Per run and language name: countries listing it (a name listed twice counts once)."""
     t = _rows(profile, geography, False, rows_per_salt)
     return t.select(RUN, F.explode(F.array_distinct("languages")).alias("language")) \
+        .filter(F.col("language").isNotNull()) \
         .groupBy(RUN, "language").agg(F.count(F.lit(1)).cast("long").alias("n_countries"))
 
 

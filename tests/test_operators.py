@@ -23,6 +23,7 @@ from terralens.operators import (
     hot_keys,
     profile_duplicates,
     profile_nulls,
+    running_total,
     salted_join,
     top_n_per_group,
 )
@@ -161,3 +162,14 @@ def test_region_shares_match_the_published_split(spark):
     got = {r.region: (r.n_countries, r.pct) for r in region_distribution(df).collect()}
     assert got == {"Africa": (59, 23.6), "Americas": (56, 22.4), "Europe": (53, 21.2),
                    "Asia": (50, 20.0), "Oceania": (27, 10.8), "Antarctic": (5, 2.0)}
+
+
+@pytest.mark.parametrize("width", [1, 2, 100])
+def test_running_total_equals_window_sum(spark, width):
+    rnd = random.Random(5)
+    rows = [(g, i, rnd.randint(0, 9)) for g in range(3) for i in range(25)]
+    df = spark.createDataFrame(rows, "g int, i long, v long")
+    got = running_total(df, ["g"], "i", "v", "t", width=width)
+    w = Window.partitionBy("g").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    exp = df.withColumn("t", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    assert sorted(got.collect()) == sorted(exp.collect())
