@@ -185,7 +185,7 @@ def relational_load(profile: DataFrame, geography: DataFrame, url: str, table: s
                     properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
     """Write the flat rows to a new relational table in one transaction; returns the table read back.
 
-    Executors insert into a staging table in parallel; then the driver opens
+    Executors insert into a staging table in parallel; then the Spark driver opens
     one connection and, in a single transaction, creates ``table`` from the
     staging table's schema and moves every row. The staging table is dropped
     afterwards. NULL and repeat counts per column are printed first.
