@@ -50,7 +50,7 @@ def _newest_status(spark: SparkSession, target: str) -> DataFrame:
 def read_decoded(spark: SparkSession, target: str) -> DataFrame:
     """Current elements of the accepted run feeds: run_id, feed, pos, request_no, response_id, element."""
     accepted = _newest_status(spark, target).filter(~F.col("rejected")).drop("rejected")
-    elements = spark.read.parquet(f"{target}/elements")
+    elements = spark.read.parquet(f"{target}/elements").withColumn("run_id", F.col("run_id").cast("long"))
     return elements.join(accepted, [*RUN_FEED, BATCH], "left_semi") \
         .select("run_id", "feed", "pos", "request_no", "response_id", "element")
 

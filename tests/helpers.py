@@ -21,15 +21,29 @@ def data_dir(scale: str) -> str:
     return os.path.join(root, scale)
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the Parquet tables of ``folder``, registered as views."""
+SCALAR_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
+                "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp"}
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck_types(sql: str, folder: str) -> list[str | None]:
+    """Spark type names of the result columns of reference SQL; None for nested columns."""
+    cur = _connect(folder).execute(f"SELECT * FROM ({sql}) LIMIT 0")
+    return [SCALAR_TYPES.get(str(d[1])) for d in cur.description]
+
+
+def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Run reference SQL over the Parquet tables of ``folder``, registered as views."""
+    cur = _connect(folder).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 

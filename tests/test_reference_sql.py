@@ -10,7 +10,7 @@ import pytest
 
 from terralens import jobs
 from terralens.reference import reference_sql, reference_sql_names
-from tests.helpers import _norm, data_dir, duck_rows, spark_rows
+from tests.helpers import _norm, data_dir, duck_rows, duck_types, spark_rows
 
 ORDERED = {"countries_per_continent", "largest_by_area", "smallest_by_area"}
 APPROXIMATE = {"exact_column_distinct": "approx_column_distinct",
@@ -32,6 +32,8 @@ def test_job_matches_reference_sql(spark, name, scale):
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duck_rows(reference_sql(name), folder)
     assert df.columns == cols
+    for field, want in zip(df.schema.fields, duck_types(reference_sql(name), folder)):
+        assert want is None or field.dataType.simpleString() == want, (field.name, want)
     got = _json_norm(spark_rows(df), cols)
     exp = _json_norm([tuple(_norm(x) for x in r) for r in expected], cols)
     if name in ORDERED:
