@@ -1,8 +1,9 @@
 """Column functions for the feeds' lists and maps.
 
 Every function takes and returns ``Column`` objects built from
-``pyspark.sql.functions`` only, so they stay inside whole-stage code
-generation and never call Python per row.
+``pyspark.sql.functions`` only, so they run in the JVM and never call Python
+per row. Per-element lambdas (``transform``) are evaluated without generated
+code, so the common cases avoid them.
 """
 
 from __future__ import annotations
@@ -43,8 +44,12 @@ def usable_first_currency(currencies: Column | str) -> Column:
 
 
 def entry_names(entries: Column | str, field: str = "name") -> Column:
-    """One field of every entry, in entry order; NULL stays NULL."""
-    return F.transform(_col(entries), lambda e: e.getField(field))
+    """One field of every entry, in entry order; NULL stays NULL.
+
+    A field of an array of structs is extracted in generated code, without a
+    per-element lambda.
+    """
+    return _col(entries).getField(field)
 
 
 def join_list(values: Column | str, sep: str = LIST_SEPARATOR) -> Column:
@@ -84,8 +89,17 @@ def list_to_text(values: Column | str, *extra_strip: str) -> Column:
     quotes are trimmed from both ends; ``extra_strip`` sets are trimmed after
     that. An empty list gives the empty string; NULL stays NULL. Inner quotes
     survive, so ``["Europe", "Asia"]`` becomes ``Europe', 'Asia``.
+
+    When no element holds a single quote, every element takes single quotes,
+    so the list is joined with ``"', '"`` in generated code; only lists with
+    an apostrophe quote element by element.
     """
-    joined = F.array_join(F.transform(_col(values), quote_element), LIST_SEPARATOR)
+    c = _col(values)
+    quoted_sep = SINGLE_QUOTE + LIST_SEPARATOR + SINGLE_QUOTE
+    plain = F.concat(F.lit(SINGLE_QUOTE), F.array_join(c, quoted_sep), F.lit(SINGLE_QUOTE))
+    has_quote = F.array_join(c, "").contains(SINGLE_QUOTE)
+    per_element = F.array_join(F.transform(c, quote_element), LIST_SEPARATOR)
+    joined = F.when(has_quote, per_element).otherwise(plain)
     return strip_chars(joined, SINGLE_QUOTE, *extra_strip)
 
 
