@@ -154,12 +154,15 @@ def quarantine_rows(status: DataFrame, missing: DataFrame) -> DataFrame:
 
 def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
                         quarantine_table: str | None = None, location: str | None = None,
-                        quarantine_location: str | None = None) -> DataFrame:
-    """Decode, validate, build and append the accepted runs of raw feed responses.
+                        quarantine_location: str | None = None, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Decode, validate, build and load the accepted runs of raw feed responses.
 
     Refused runs load nothing; their reasons are appended to
-    ``quarantine_table`` (``<table>_quarantine`` by default). Returns the
-    report of ``warehouse_load`` over the rows this job appended.
+    ``quarantine_table`` (``<table>_quarantine`` by default). The accepted
+    rows are appended to the catalog table ``table``, or, with ``jdbc_url``,
+    written to a new relational table ``table`` in one transaction. Returns
+    the report of ``warehouse_load`` over the rows this job wrote.
     """
     meta = resp.response_metadata(responses)
     status = stage(resp.run_feed_status(meta))
@@ -176,35 +179,50 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
     geography = resp.parse_geography_elements(good)
     staged = stage(build_country_data(profile, geography, deduplicate=False))
     preview(staged)
-    written = write_rows(staged, table, overwrite=False, location=location)
+    if jdbc_url:
+        written = write_relational(staged, jdbc_url, table, jdbc_properties)
+    else:
+        written = write_rows(staged, table, overwrite=False, location=location)
     print(f"Loaded {written} rows into {table}.")
     return load_report(staged, written)
 
 
+def write_relational(staged: DataFrame, url: str, table: str,
+                     properties: dict[str, str] | None = None, num_partitions: int = 8) -> int:
+    """Write ``staged`` to a new relational table in one transaction; returns the rows written.
+
+    Executors insert into a staging table in parallel; then the Spark driver
+    opens one connection and, in a single transaction, creates ``table`` from
+    the staging table's schema and moves every row. The staging table is
+    dropped afterwards, so a failure leaves no rows in ``table``.
+    """
+    props = dict(properties or {})
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
+    (staged.write.mode("errorifexists").option("numPartitions", str(num_partitions))
+     .option("batchsize", "10000").jdbc(url, staging, properties=props))
+    return _move_rows(staged.sparkSession, url, props, staging, table)
+
+
 def relational_load(profile: DataFrame, geography: DataFrame, url: str, table: str,
                     properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
     """Write the flat rows to a new relational table in one transaction; returns the table read back.
 
-    Executors insert into a staging table in parallel; then the Spark driver opens
-    one connection and, in a single transaction, creates ``table`` from the
-    staging table's schema and moves every row. The staging table is dropped
-    afterwards. NULL and repeat counts per column are printed first.
+    NULL and repeat counts per column are printed first.
     """
     props = dict(properties or {})
     staged = stage(build_country_data(profile, geography))
     for row in load_report(staged, 0).collect():
         print(f"Column '{row.column_name}' has {row.null_count} null values "
               f"and {row.duplicate_count} duplicates.")
-    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-    (staged.write.mode("errorifexists").option("numPartitions", str(num_partitions))
-     .option("batchsize", "10000").jdbc(url, staging, properties=props))
-    spark = staged.sparkSession
-    _move_rows(spark, url, props, staging, table)
-    return spark.read.jdbc(url, table, properties=props).select(*staged.columns)
+    write_relational(staged, url, table, props, num_partitions)
+    return staged.sparkSession.read.jdbc(url, table, properties=props).select(*staged.columns)
+
 
+def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: str, table: str) -> int:
+    """One database transaction: create ``table`` like ``staging``, copy its rows, drop ``staging``.
 
-def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: str, table: str) -> None:
-    """One database transaction: create ``table`` like ``staging``, copy its rows, drop ``staging``."""
+    Returns the number of rows the database reports as inserted.
+    """
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
@@ -215,7 +233,7 @@ def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: st
         stmt = conn.createStatement()
         try:
             stmt.execute(f"CREATE TABLE {table} AS SELECT * FROM {staging} WITH NO DATA")
-            stmt.execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+            inserted = stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
             conn.commit()
         except Exception:
             conn.rollback()
@@ -228,3 +246,4 @@ def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: st
         drop.close()
     finally:
         conn.close()
+    return int(inserted)

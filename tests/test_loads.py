@@ -70,3 +70,14 @@ def test_relational_load_round_trips(spark, feeds, expected_rows):
     assert [f.dataType.simpleString() for f in out.schema] == \
         [f.dataType.simpleString() for f in build.build_country_data(*feeds).schema]
     assert Counter(spark_rows(out)) == expected_rows
+
+
+def test_raw_responses_can_load_into_a_database(spark):
+    folder = data_dir("sf0.001")
+    responses = read_table(spark, folder, FEED_RESPONSES)
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:6]};create=true"
+    report = {r.column_name: r for r in loads.load_from_responses(
+        responses, table="RAW_LOAD", jdbc_url=url,
+        quarantine_table=f"staging.q_{uuid.uuid4().hex[:6]}").collect()}
+    stored = spark.read.jdbc(url, "RAW_LOAD")
+    assert stored.count() == report["run_id"].rows_written > 0
