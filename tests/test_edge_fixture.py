@@ -164,3 +164,8 @@ def test_empty_warehouse_gives_zero_counts(spark, flat):
     assert _one(warehouse.continent_group_count(empty)) == 0
     assert warehouse.countries_per_continent(empty).count() == 0
     assert warehouse.largest_per_continent(empty).count() == 0
+
+
+def test_table_columns(feeds, flat):
+    assert flat.columns == build.FLAT_COLUMNS
+    assert build.build_countries(*feeds).columns == ["run_id", *build.TYPED_COLUMNS]
