@@ -164,8 +164,7 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
     written to a new relational table ``table`` in one transaction. Returns
     the report of ``warehouse_load`` over the rows this job wrote.
     """
-    meta = resp.response_metadata(responses)
-    status = stage(resp.run_feed_status(meta))
+    status = stage(resp.run_feed_status(resp.page_summary(resp.response_metadata(responses))))
     decoded = stage(resp.decode_feed_responses(responses))
     missing = resp.check_required_fields(decoded)
     accepted = accepted_runs(status, missing)

@@ -32,7 +32,8 @@ def stream_response_decode(responses: DataFrame, landed: str, target: str, check
         write_batch(batch, landed, batch_id, ["run_id"])
         touched = batch.select(*RUN_FEED).distinct()
         seen = _read_landed(spark, landed, schema).join(touched, RUN_FEED, "left_semi")
-        status = resp.run_feed_status(resp.response_metadata(seen)).select(*RUN_FEED, "rejected")
+        status = resp.run_feed_status(resp.page_summary(resp.response_metadata(seen))) \
+            .select(*RUN_FEED, "rejected")
         write_batch(status, f"{target}/status", batch_id)
         write_batch(resp.decode_feed_responses(seen), f"{target}/elements", batch_id, ["run_id"])
 
