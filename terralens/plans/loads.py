@@ -20,6 +20,7 @@ each feed run is one load, and later jobs prune to the runs they read.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,33 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def _whole_table_overwrite(spark: SparkSession):
+    """Make an overwrite replace every partition, whatever the session's overwrite mode."""
+    previous = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, previous)
+
+
 def write_rows(staged: DataFrame, table: str, overwrite: bool = False,
                location: str | None = None) -> int:
-    """Append (or replace) ``staged`` into ``table``; returns the rows this write stored."""
+    """Append ``staged`` to ``table``, or replace the whole table; returns the rows this write stored."""
     spark = staged.sparkSession
     ensure_table(spark, table, staged, location)
     target_cols = spark.table(table).columns
     obs = Observation("rows_written")
     observed = staged.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.insertInto(table, overwrite=overwrite)
+    if overwrite:
+        with _whole_table_overwrite(spark):
+            observed.write.insertInto(table, overwrite=True)
+    else:
+        observed.write.insertInto(table, overwrite=False)
     return int(obs.get.get("rows", 0) or 0)
 
 

@@ -81,3 +81,19 @@ def test_raw_responses_can_load_into_a_database(spark):
         quarantine_table=f"staging.q_{uuid.uuid4().hex[:6]}").collect()}
     stored = spark.read.jdbc(url, "RAW_LOAD")
     assert stored.count() == report["run_id"].rows_written > 0
+
+
+def test_replace_clears_runs_missing_from_the_new_build(spark, feeds, expected_rows):
+    table = f"staging.replace_{uuid.uuid4().hex[:6]}"
+    profile, geography = feeds
+    loads.replace_load(profile, geography, table=table)
+    one_run = profile.select("run_id").first().run_id
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")
+    try:
+        out = loads.replace_load(profile.filter(profile.run_id == one_run),
+                                 geography.filter(geography.run_id == one_run), table=table)
+        assert {r.run_id for r in out.select("run_id").distinct().collect()} == {one_run}
+        assert spark.conf.get(mode) == "dynamic"
+    finally:
+        spark.conf.set(mode, "static")
