@@ -122,7 +122,7 @@ def split_list(text: Column | str, sep: str = ",", trim: bool = False) -> Column
     """Split on a literal delimiter. Tokens are not trimmed unless asked."""
     parts = F.split(_col(text), re.escape(sep), -1)
     if trim:
-        parts = F.transform(parts, F.trim)
+        parts = F.transform(parts, lambda part: F.trim(part))
     return parts
 
 

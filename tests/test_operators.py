@@ -173,3 +173,8 @@ def test_running_total_equals_window_sum(spark, width):
     w = Window.partitionBy("g").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     exp = df.withColumn("t", F.coalesce(F.sum("v").over(w), F.lit(0)))
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_split_list_can_trim(spark):
+    df = spark.createDataFrame([("Arabic, French ,  Dutch",)], "s string")
+    assert df.select(split_list("s", ",", trim=True)).first()[0] == ["Arabic", "French", "Dutch"]
