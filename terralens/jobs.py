@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from terralens.plans import build, loads, recommend, runs, typed, warehouse
@@ -388,3 +389,28 @@ def stream_response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_responses.stream_response_decode(stream_table(spark, data_dir, FEED_RESPONSES),
                                             f["landed"], f["target"], f["checkpoint"]).awaitTermination()
     return stream_responses.read_decoded(spark, f["target"])
+
+
+# SQL access.
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the landed tables and the built tables as temporary views; returns their names.
+
+    Views: ``profile_feed``, ``geography_feed``, ``feed_responses``,
+    ``country_data`` (the warehouse table), ``built_country_data`` (the flat
+    table built from the feeds, with ``run_id``) and ``countries`` (the typed
+    table). Views are lazy: a query reads only what it uses.
+    """
+    views = {}
+    for name in (PROFILE_FEED, GEOGRAPHY_FEED, FEED_RESPONSES, COUNTRY_DATA):
+        try:
+            views[name] = read_table(spark, data_dir, name)
+        except AnalysisException as err:  # a folder may hold only some of the tables
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if PROFILE_FEED in views and GEOGRAPHY_FEED in views:
+        views["built_country_data"] = build.build_country_data(views[PROFILE_FEED], views[GEOGRAPHY_FEED])
+        views["countries"] = build.build_countries(views[PROFILE_FEED], views[GEOGRAPHY_FEED])
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

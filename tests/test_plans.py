@@ -57,3 +57,11 @@ def test_build_salts_through_a_bounded_broadcast(spark):
     text = plan(jobs.build_country_data(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text  # the heaviest-keys list has a fixed bound
     assert "ReadSchema: struct<run_id:bigint,name:struct<common:string>>" in text
+
+
+def test_views_answer_sql(spark, tmp_path):
+    names = jobs.register_views(spark, data_dir("sf0.001"))
+    assert {"profile_feed", "country_data", "built_country_data", "countries"} <= set(names)
+    n = spark.sql("SELECT count(*) FROM built_country_data").first()[0]
+    assert n == jobs.build_country_data(spark, data_dir("sf0.001")).count()
+    assert jobs.register_views(spark, str(tmp_path)) == []
