@@ -17,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terralens.sources import responses as resp
 from terralens.streaming.feeds import _read_landed, _start
-from terralens.streaming.versioned import BATCH, write_batch
+from terralens.streaming.versioned import BATCH, read_log, write_batch
 
 RUN_FEED = ["run_id", "feed"]
+# Columns the stream writes (DDL).
+STATUS_SCHEMA = "run_id bigint, feed string, rejected boolean"
+ELEMENT_SCHEMA = "run_id bigint, feed string, pos bigint, request_no int, response_id bigint, element string"
 
 
 def stream_response_decode(responses: DataFrame, landed: str, target: str, checkpoint: str,
@@ -42,7 +45,7 @@ def stream_response_decode(responses: DataFrame, landed: str, target: str, check
 
 
 def _newest_status(spark: SparkSession, target: str) -> DataFrame:
-    status = spark.read.parquet(f"{target}/status")
+    status = read_log(spark, f"{target}/status", STATUS_SCHEMA)
     newest = F.max_by(F.struct(BATCH, "rejected"), F.col(BATCH)).alias("_s")
     return status.groupBy(*RUN_FEED).agg(newest) \
         .select(*RUN_FEED, F.col(f"_s.{BATCH}").alias(BATCH), F.col("_s.rejected").alias("rejected"))
@@ -51,7 +54,7 @@ def _newest_status(spark: SparkSession, target: str) -> DataFrame:
 def read_decoded(spark: SparkSession, target: str) -> DataFrame:
     """Current elements of the accepted run feeds: run_id, feed, pos, request_no, response_id, element."""
     accepted = _newest_status(spark, target).filter(~F.col("rejected")).drop("rejected")
-    elements = spark.read.parquet(f"{target}/elements").withColumn("run_id", F.col("run_id").cast("long"))
+    elements = read_log(spark, f"{target}/elements", ELEMENT_SCHEMA)
     return elements.join(accepted, [*RUN_FEED, BATCH], "left_semi") \
         .select("run_id", "feed", "pos", "request_no", "response_id", "element")
 
