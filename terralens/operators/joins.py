@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it has more left rows than this; it is then spread over
-# ceil(rows / ROWS_PER_SALT) salt values, at most MAX_SALTS.
+# ceil(rows / ROWS_PER_SALT) salt values, at most MAX_SALTS. The right side's
+# rows of a hot key are copied once per salt, which is cheap when that side
+# holds few rows of the key (as for a name repeated in one feed only).
 ROWS_PER_SALT = 1 << 17
-MAX_SALTS = 256
+MAX_SALTS = 4096
 # The hot-key list is broadcast, so its length is bounded here.
 MAX_HOT_KEYS = 10_000
 

@@ -97,3 +97,15 @@ def test_replace_clears_runs_missing_from_the_new_build(spark, feeds, expected_r
         assert spark.conf.get(mode) == "dynamic"
     finally:
         spark.conf.set(mode, "static")
+
+
+def test_load_report_counts_match_brute_force(spark, feeds, expected_rows):
+    table = f"staging.report_{uuid.uuid4().hex[:6]}"
+    report = {r.column_name: r for r in loads.warehouse_load(*feeds, table=table, show_preview=False).collect()}
+    rows = list(expected_rows.elements())
+    columns = ["run_id", *build.FLAT_COLUMNS]
+    for i, name in enumerate(columns):
+        values = [r[i] for r in rows]
+        assert report[name].null_count == sum(v is None for v in values), name
+        assert report[name].duplicate_count == len(values) - len(set(values)), name
+        assert report[name].rows_written == len(rows)
