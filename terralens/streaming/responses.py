@@ -33,7 +33,7 @@ def stream_response_decode(responses: DataFrame, landed: str, target: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, landed, batch_id, ["run_id"])
-        touched = batch.select(*RUN_FEED).distinct()
+        touched = batch.select(*RUN_FEED).distinct()  # reads two columns, not the bodies
         seen = _read_landed(spark, landed, schema).join(touched, RUN_FEED, "left_semi")
         status = resp.run_feed_status(resp.page_summary(resp.response_metadata(seen))) \
             .select(*RUN_FEED, "rejected")
