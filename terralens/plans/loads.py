@@ -183,8 +183,9 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
     written to a new relational table ``table`` in one transaction. Returns
     the report of ``warehouse_load`` over the rows this job wrote.
     """
-    status = stage(resp.run_feed_status(resp.page_summary(resp.response_metadata(responses))))
-    decoded = stage(resp.decode_feed_responses(responses))
+    pages = stage(resp.page_summary(resp.response_metadata(responses)))  # one row per page
+    status = resp.run_feed_status(pages)
+    decoded = stage(resp.decode_pages(responses, pages))
     missing = resp.check_required_fields(decoded)
     accepted = accepted_runs(status, missing)
 
