@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -85,7 +87,13 @@ class RestFeedSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``spark.read.format("rest_feed")`` available in this session."""
+    """Make ``spark.read.format("rest_feed")`` available in this session.
+
+    The reader runs in executor Python workers. Its module is shipped with the
+    source itself (pickled by value), so workers need no installed copy of
+    this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RestFeedSource)
 
 
