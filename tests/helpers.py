@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -68,18 +67,3 @@ def _norm(v):
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_rows(df, expected: list[tuple], ordered: bool = False) -> None:
-    """Spark result equals ``expected`` as a multiset (or as a sequence when ``ordered``)."""
-    got = spark_rows(df)
-    exp = [tuple(_norm(x) for x in r) for r in expected]
-    if ordered:
-        assert got == exp
-        return
-    cg, ce = Counter(got), Counter(exp)
-    if cg != ce:
-        missing = list((ce - cg).elements())[:5]
-        extra = list((cg - ce).elements())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; "
-                             f"missing {missing}; unexpected {extra}")
