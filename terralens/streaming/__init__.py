@@ -1 +1,11 @@
-"""Structured Streaming jobs over landed feed records and raw responses."""
+"""Structured Streaming jobs over landed feed records and raw responses.
+
+- ``feeds.stream_feed_dedup``: first delivery and delivery count per run position.
+- ``feeds.stream_landing_lag``: records, late records and largest delay per run and feed.
+- ``feeds.stream_country_build``: the flat country table, rebuilt for the runs each batch touches.
+- ``responses.stream_response_decode``: decoded elements of the accepted run feeds.
+
+Each writes per micro-batch under the batch id (``versioned``), so a replayed
+batch overwrites itself, and each has a ``read_*`` function for the current
+result.
+"""
