@@ -1,6 +1,6 @@
 """Vectorised access to the text of Arrow batches.
 
-Texts are handled as UTF-8 bytes in blocks of a few megabytes, so a task's
+Texts are handled as UTF-8 bytes in blocks of about a megabyte, so a task's
 memory does not depend on the batch size. White space is the six ASCII
 characters ``[\\x20\\x09-\\x0D]`` and only A-Z have a lower case.
 """
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True

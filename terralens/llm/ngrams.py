@@ -23,7 +23,7 @@ PAIR = np.uint64(0x9FB21C651E98DF25)
 LEVEL = 0xA0761D6478BD642F
 END = np.uint64(0x452821E638D01377)
 # Tokens whose hashes are counted together before they leave a task.
-COUNTED_TOGETHER = 1 << 22
+COUNTED_TOGETHER = 1 << 21
 
 
 class CountFilter(NamedTuple):

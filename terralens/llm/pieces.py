@@ -116,7 +116,7 @@ def decode(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 def _sample(model: Broadcast, alpha: float, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         vocabulary = Vocabulary(model.value, alpha)
-        for block in text_blocks(batches, "__text", 8 << 20):
+        for block in text_blocks(batches, "__text"):
             data, bounds = _with_spaces(block.data, block.offsets)
             starts = _unit_starts(data, bounds)
             firsts = np.searchsorted(starts, bounds)
