@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralens.llm.blocks import SPACES
-from terralens.llm.staging import extended, numbered_texts, without
+from terralens.llm.staging import extended, numbered_texts, staged, without
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2, id_col: str = "doc_id",
@@ -26,14 +26,15 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2, i
 
     A null text is one empty line and comes back empty. A document without an
     id keeps its text and counts for nothing. Repeated rows of one id lose the
-    same lines. The two-column table of line hashes is aggregated before it is
-    shuffled, and a line that a third of all documents hold is a skewed join
-    key whose rows adaptive execution splits.
+    same lines. Line hashes are aggregated before they are shuffled, and the
+    shared ones are written down, so that a line which a third of all documents
+    hold is an ordinary skewed join key whose rows adaptive execution splits.
     """
     lines = numbered_texts(docs, id_col, text_col).mapInArrow(
         _line_keys(min_chars), "h1 long, h2 long, doc_id long, pos int, first int")
     shared = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), F.sum("first").alias("n_docs")) \
         .filter(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper")
+    shared = staged(shared, "shared-lines")
     dropped = lines.select("h1", "h2", "doc_id", "pos").join(shared, ["h1", "h2"]).filter("doc_id <> keeper") \
         .groupBy(F.col("doc_id").alias("__holder")).agg(F.collect_set("pos").alias("__dropped"))
     kept = docs.select(*without(docs, "n_lines", "n_dropped", text_col),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralens.llm.blocks import Block, Words, mix, stretch_hashes, text_blocks, words_of
-from terralens.llm.staging import extended, numbered_texts, without
+from terralens.llm.staging import extended, numbered_texts, staged, without
 
 # A cut falls before a word whose hash is the smallest among this many words on either side.
 REACH = 4
@@ -37,6 +37,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, id_col: str =
         _unit_rows, "hash long, doc_id long, unit int, words int, again boolean")
     known = units.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")) \
         .filter("n > 1").select("hash", "first_id")
+    known = staged(known, "repeated-units")  # so that rows of a very common unit can be split in the join
     repeats = units.join(known, "hash").filter("again OR doc_id > first_id") \
         .groupBy(F.col("doc_id").alias("__holder")) \
         .agg(F.collect_set("unit").alias("__units"), F.sum("words").alias("__words")) \
