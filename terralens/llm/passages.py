@@ -53,9 +53,12 @@ def units_of(block: Block) -> tuple[Words, np.ndarray]:
     words = words_of(block)
     n = len(words.starts)
     order = mix(words.hashes ^ np.uint64(0x5851F42D4C957F2D))
-    padded = np.full(n + 2 * REACH, np.iinfo(np.uint64).max)
-    padded[REACH:REACH + n] = order
-    least = np.minimum.reduce([padded[i:i + n] for i in range(2 * REACH + 1)]) if n else order
+    # Documents lie apart, so that a text is cut alike whatever stands beside it in the block.
+    documents = len(words.offsets) - 1
+    place = np.arange(n) + REACH * (np.repeat(np.arange(documents), np.diff(words.offsets)) + 1)
+    padded = np.full(n + REACH * (documents + 1), np.iinfo(np.uint64).max)
+    padded[place] = order
+    least = np.minimum.reduce([padded[place + i] for i in range(-REACH, REACH + 1)])
     cut = order == least
     breaks = np.flatnonzero(block.data == 10)
     cut[np.searchsorted(words.starts, breaks)[np.searchsorted(words.starts, breaks) < n]] = True

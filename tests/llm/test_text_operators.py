@@ -287,3 +287,13 @@ def test_blocks_split_batches_without_changing_words():
             words = words_of(block)
             hashes += [tuple(words.hashes[a:b].tolist()) for a, b in zip(words.offsets, words.offsets[1:])]
         assert [len(h) for h in hashes] == [0, 1, 2, 2, 2] and hashes[3] == hashes[4]
+
+
+def test_units_do_not_depend_on_the_documents_beside_a_text():
+    from terralens.llm.blocks import text_blocks
+
+    rng = random.Random(13)
+    texts = [sentence(rng, 40) for _ in range(6)]
+    alone = [passages.units_of(next(text_blocks(iter([pa.record_batch({"text": [t]})]))))[1] for t in texts]
+    words, units = passages.units_of(next(text_blocks(iter([pa.record_batch({"text": texts})]))))
+    assert sorted({int(x) for own, at in zip(alone, words.offsets) for x in own + at}) == units.tolist()
