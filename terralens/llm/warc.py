@@ -31,7 +31,7 @@ ID_PREFIX = "<urn:page:"
 
 def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
                 max_records: int = 20_000) -> None:
-    """Write one record per page to new archive files under ``path``.
+    """Write one record per page to new gzip-compressed archive files under ``path``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty
     payload, a null url leaves its header out, and line breaks in a url are
@@ -53,7 +53,7 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: s
     decided = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
     decided = decided.withColumn("original", F.when(F.octet_length("html") >= min_revisit_bytes, F.col("original")))
     decided.select(_record(date).alias("value")).write.option("lineSep", RECORD_END) \
-        .option("maxRecordsPerFile", max_records).text(path)
+        .option("maxRecordsPerFile", max_records).option("compression", "gzip").text(path)
 
 
 def payload_digest(text: Column) -> Column:
@@ -142,7 +142,7 @@ class WarcReader(DataSourceReader):
         store, _ = fs.FileSystem.from_uri(self.path)
         rows: list[tuple] = []
         held = 0
-        with store.open_input_stream(partition.path, buffer_size=1 << 20) as raw:
+        with store.open_input_stream(partition.path, compression="detect") as raw:
             for row in self._records(raw):
                 rows.append(row)
                 held += len(row[-1] or b"")
