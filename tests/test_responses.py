@@ -103,3 +103,40 @@ def test_field_selection_only_for_http():
     assert with_fields("https://h/all", ["name", "area"]) == "https://h/all?fields=name,area"
     assert with_fields("https://h/all?x=1", ["name"]) == "https://h/all?x=1&fields=name"
     assert with_fields("file:///tmp/a.json", ["name"]) == "file:///tmp/a.json"
+
+
+# The bodies below are made up: malformed responses and values of unexpected JSON types.
+MALFORMED = ['[{"a":1}] trailing', '[1][2]', "[{'a':1}]", '["a\nb"]', '[1]],[[2]', '[1],[2]', '[1],"b":2', '{"a":1}', "[1", "", "null"]
+
+
+def _page_each(spark, bodies, feed="profile"):
+    rows = [(i, i, feed, 0, dt.datetime(2026, 1, 1), 200, b) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, "response_id long, run_id long, feed string, request_no int, "
+                                       "fetched_at timestamp, http_status int, body string")
+
+
+def test_malformed_bodies_are_rejected_and_health_agrees(spark):
+    frame = _page_each(spark, MALFORMED + ["[]", '[null, "x", 7, [1], {"b":1,"a":2}]'])
+    out, rejected = resp.decode_feed_responses(frame, with_rejected=True)
+    n = len(MALFORMED)
+    assert {r.run_id for r in rejected.collect()} == set(range(n))
+    assert [r.element for r in out.orderBy("pos").collect()] == ["null", '"x"', "7", "[1]", '{"b":1,"a":2}']
+    health = {r.run_id: (r.elements, r.rejected) for r in resp.response_health(frame).collect()}
+    assert health == {i: (0, True) for i in range(n)} | {n: (0, False), n + 1: (5, False)}
+
+
+def test_values_of_another_type_give_null_and_non_objects_lack_every_key(spark):
+    profile = ('[{"name":{"common":"A","official":3},"independent":"true","startOfWeek":7,"region":["x"],'
+               '"capital":["B",1],"currencies":{"Z":{"name":"z","symbol":5},"A":{"name":null}},"languages":{"en":1},'
+               '"idd":{"root":"+1","suffixes":"2"}}]')
+    row = resp.parse_profile_elements(resp.decode_feed_responses(_page_each(spark, [profile]))).first()
+    assert (tuple(row.name), row.independent, row.startOfWeek, row.region, row.capital) == (("A", None), None, None, None, ["B", None])
+    assert [tuple(c) for c in row.currencies] == [("Z", "z", None), ("A", None, None)]
+    assert [tuple(x) for x in row.languages] == [("en", None)] and tuple(row.idd) == ("+1", None)
+    geography = '[{"name":{"common":"A"},"area":"NaN","population":"5","continents":[1,"E"]},{"area":2.5}, null, 4]'
+    elements = resp.decode_feed_responses(_page_each(spark, [geography], "geography")).cache()
+    rows = resp.parse_geography_elements(elements).orderBy("pos").collect()
+    assert (rows[0].area, rows[0].population, rows[0].continents, rows[1].area) == (None, None, [None, "E"], 2.5)
+    missing = {(r.pos, r.missing_path) for r in resp.check_required_fields(elements).collect()}
+    top = ["name", "area", "population", "continents"]
+    assert missing == {(1, p) for p in top if p != "area"} | {(i, p) for i in (2, 3) for p in top}
