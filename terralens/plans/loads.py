@@ -130,7 +130,7 @@ def warehouse_load(profile: DataFrame, geography: DataFrame, table: str = DEFAUL
     if show_preview:
         preview(staged)
     written = write_rows(staged, table, overwrite=False, location=location)
-    print(f"Loaded {written} rows into {table}.")
+    print(f"{table}: {written} rows appended")
     return load_report(staged, written)
 
 
@@ -202,7 +202,7 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
         written = write_relational(staged, jdbc_url, table, jdbc_properties)
     else:
         written = write_rows(staged, table, overwrite=False, location=location)
-    print(f"Loaded {written} rows into {table}.")
+    print(f"{table}: {written} rows appended")
     return load_report(staged, written)
 
 
@@ -213,13 +213,16 @@ def write_relational(staged: DataFrame, url: str, table: str,
     Executors insert into a staging table in parallel; then the Spark driver
     opens one connection and, in a single transaction, creates ``table`` from
     the staging table's schema and moves every row. The staging table is
-    dropped afterwards, so a failure leaves no rows in ``table``.
+    dropped afterwards, also after a failure, which leaves no rows in ``table``.
     """
     props = dict(properties or {})
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-    (staged.write.mode("errorifexists").option("numPartitions", str(num_partitions))
-     .option("batchsize", "10000").jdbc(url, staging, properties=props))
-    return _move_rows(staged.sparkSession, url, props, staging, table)
+    try:
+        (staged.write.mode("errorifexists").option("numPartitions", str(num_partitions))
+         .option("batchsize", "10000").jdbc(url, staging, properties=props))
+        return _move_rows(staged.sparkSession, url, props, staging, table)
+    finally:
+        _drop_table(staged.sparkSession, url, props, staging)
 
 
 def relational_load(profile: DataFrame, geography: DataFrame, url: str, table: str,
@@ -231,22 +234,38 @@ def relational_load(profile: DataFrame, geography: DataFrame, url: str, table: s
     props = dict(properties or {})
     staged = stage(build_country_data(profile, geography))
     for row in load_report(staged, 0).collect():
-        print(f"Column '{row.column_name}' has {row.null_count} null values "
-              f"and {row.duplicate_count} duplicates.")
+        print(f"{row.column_name}: {row.null_count} nulls, {row.duplicate_count} repeats")
     write_relational(staged, url, table, props, num_partitions)
-    return staged.sparkSession.read.jdbc(url, table, properties=props).select(*staged.columns)
+    last = staged.agg(F.max("countryId")).first()[0] or 1
+    return staged.sparkSession.read.jdbc(url, table, column="countryId", lowerBound=1, upperBound=last + 1,
+                                         numPartitions=num_partitions, properties=props).select(*staged.columns)
 
 
-def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: str, table: str) -> int:
-    """One database transaction: create ``table`` like ``staging``, copy its rows, drop ``staging``.
-
-    Returns the number of rows the database reports as inserted.
-    """
+def _connect(spark: SparkSession, url: str, props: dict[str, str]):
+    """A database connection of the Spark driver."""
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
         jprops.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    return jvm.java.sql.DriverManager.getConnection(url, jprops)
+
+
+def _drop_table(spark: SparkSession, url: str, props: dict[str, str], table: str) -> None:
+    """Drop ``table`` if it was created."""
+    conn = _connect(spark, url, props)
+    try:
+        if conn.getMetaData().getTables(None, None, table.split(".")[-1].upper(), None).next():
+            conn.createStatement().execute(f"DROP TABLE {table}")
+    finally:
+        conn.close()
+
+
+def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: str, table: str) -> int:
+    """One database transaction: create ``table`` like ``staging`` and copy its rows.
+
+    Returns the number of rows the database reports as inserted.
+    """
+    conn = _connect(spark, url, props)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
@@ -259,10 +278,6 @@ def _move_rows(spark: SparkSession, url: str, props: dict[str, str], staging: st
             raise
         finally:
             stmt.close()
-        conn.setAutoCommit(True)
-        drop = conn.createStatement()
-        drop.execute(f"DROP TABLE {staging}")
-        drop.close()
     finally:
         conn.close()
     return int(inserted)

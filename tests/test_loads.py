@@ -109,3 +109,15 @@ def test_load_report_counts_match_brute_force(spark, feeds, expected_rows):
         assert report[name].null_count == sum(v is None for v in values), name
         assert report[name].duplicate_count == len(values) - len(set(values)), name
         assert report[name].rows_written == len(rows)
+
+
+def test_a_failed_relational_load_leaves_no_table_behind(spark, tmp_path):
+    from terralens.plans import loads
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    rows = spark.createDataFrame([(1, "a")], "countryId long, name string")
+    assert loads.write_relational(rows, url, "countries") == 1
+    with pytest.raises(Exception, match="COUNTRIES"):
+        loads.write_relational(rows, url, "countries")  # the table exists already
+    tables = spark.read.jdbc(url, "SYS.SYSTABLES").select("TABLENAME").collect()
+    assert [r[0] for r in tables if "COUNTRIES" in r[0]] == ["COUNTRIES"]
