@@ -62,11 +62,11 @@ def destinations(cd: DataFrame) -> DataFrame:
 
     Repeated loads are first counted per record variant (map-side combined),
     then each destination keeps the variant loaded most often, the larger
-    population breaking ties.
+    population and then the other columns breaking ties.
     """
     variants = cd.groupBy(*DESTINATION_COLUMNS).agg(F.count(F.lit(1)).alias("_loads"))
     rest = [c for c in DESTINATION_COLUMNS if c not in IDENTITY]
-    best = F.max_by(F.struct(*rest), F.struct("_loads", F.col("population"))).alias("_v")
+    best = F.max_by(F.struct(*rest), F.struct("_loads", "population", *rest)).alias("_v")
     return variants.groupBy(*IDENTITY).agg(best) \
         .select(*IDENTITY, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*DESTINATION_COLUMNS)
 
