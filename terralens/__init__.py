@@ -5,7 +5,7 @@ checks their quality, loads them into catalog tables, and answers counting,
 distribution and ranking questions on them. Every job is a Spark DataFrame
 plan: columns are pruned and filters pushed to the Parquet scan, ordered
 numbering and carry-forward run in bounded buckets instead of one task per
-run, and hot join keys are salted.
+run, and join keys are split by position.
 
 Sub-packages:
 

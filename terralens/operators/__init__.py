@@ -9,7 +9,7 @@ from terralens.operators.aggregates import (
     profile_nulls,
     share_by_group,
 )
-from terralens.operators.joins import hot_keys, null_safe_condition, salted_join
+from terralens.operators.joins import null_safe_condition, split_join
 from terralens.operators.ordered import (
     DEFAULT_BUCKET_WIDTH,
     assign_row_ids,
@@ -23,6 +23,6 @@ from terralens.operators.ranking import top_k, top_n_per_group
 __all__ = [
     "DEFAULT_BUCKET_WIDTH", "approx_distinct", "assign_row_ids", "carry_forward",
     "count_by_group", "count_distinct_values", "count_non_null", "first_delivery",
-    "hot_keys", "null_safe_condition", "profile_duplicates", "profile_nulls", "running_total",
-    "salted_join", "share_by_group", "top_k", "top_n_per_group", "with_order_bucket",
+    "null_safe_condition", "profile_duplicates", "profile_nulls", "running_total",
+    "share_by_group", "split_join", "top_k", "top_n_per_group", "with_order_bucket",
 ]

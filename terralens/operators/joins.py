@@ -1,11 +1,10 @@
 """Null-safe equi-joins that stay balanced when one key holds a large share of rows.
 
 A display name can cover a third of a feed. A plain shuffle join sends all of
-that key's rows to one task. ``salted_join`` finds the heaviest keys first (a
-pre-aggregated count, so the hot key costs one row per map task), spreads the
-left side's rows of those keys over several salt values, and copies the
-right side's rows of those keys once per salt. Every other key keeps salt 0.
-The result is the same as the plain join.
+that key's rows to one task. ``split_join`` divides every key's left rows by
+their position, so a key spreads over as many tasks as its rows need, and
+copies the right side's rows to just those parts. No key is singled out, and
+the result is the same as the plain join.
 """
 
 from __future__ import annotations
@@ -15,14 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it has more left rows than this; it is then spread over
-# ceil(rows / ROWS_PER_SALT) salt values, at most MAX_SALTS. The right side's
-# rows of a hot key are copied once per salt, which is cheap when that side
-# holds few rows of the key (as for a name repeated in one feed only).
-ROWS_PER_SALT = 1 << 17
-MAX_SALTS = 4096
-# The hot-key list is broadcast, so its length is bounded here.
-MAX_HOT_KEYS = 10_000
+# Positions of a key's left rows that one task joins.
+JOIN_WIDTH = 1 << 16
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,
@@ -35,53 +28,26 @@ def null_safe_condition(left: DataFrame, right: DataFrame,
     return cond
 
 
-def hot_keys(df: DataFrame, keys: Sequence[Column | str], rows_per_salt: int = ROWS_PER_SALT,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest keys with more than ``rows_per_salt`` rows, at most ``max_keys``.
-
-    Returns the key columns plus ``_salts``, the number of salt values the key
-    gets. ``df`` may be any cheap projection holding the keys, such as the raw
-    scan before de-duplication: the counts only steer the salting, never the
-    result.
-    """
-    named = [F.col(k) if isinstance(k, str) else k for k in keys]
-    counts = df.groupBy(*named).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counts.filter(F.col("_rows") > F.lit(rows_per_salt)) \
-        .orderBy(F.desc("_rows")).limit(max_keys)
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_salt)), F.lit(MAX_SALTS))
-    return heavy.withColumn("_salts", salts.cast("int")).drop("_rows")
-
-
-def salted_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
-                right_keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None,
-                salt_cols: Sequence[str] | None = None,
-                rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Null-safe equi-join of ``left`` and ``right`` that splits hot left keys.
+def split_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
+               how: str = "inner", position: str = "pos", width: int = JOIN_WIDTH,
+               positions: DataFrame | None = None) -> DataFrame:
+    """Null-safe equi-join of ``left`` and ``right`` that splits each left key by ``position``.
 
     ``how`` is one of inner, left, left_semi, left_anti: joins in which every
-    left row meets each matching right row exactly once through its own salt.
-    ``hot`` is the output of ``hot_keys`` over the left keys (computed from
-    ``left`` when omitted). ``salt_cols`` choose the left columns hashed into
-    the salt (all left columns by default), so a retried task gets the same
-    salts. Column names of the two sides must not overlap.
+    left row meets each matching right row exactly once, through its own part.
+    ``positions`` may be any cheap projection that holds the keys and positions
+    of all left rows, such as the raw scan before de-duplication; ``left`` is
+    used when it is omitted. Parts without left rows do no harm. Column names of
+    the two sides must not overlap.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"salted_join does not support how={how!r}")
-    if hot is None:
-        hot = hot_keys(left.select(*left_keys), left_keys, rows_per_salt)
-    hk = [f"_hot_{i}" for i in range(len(left_keys))]
-    hot_b = F.broadcast(hot.toDF(*hk, "_salts"))
-
-    lh = left.join(hot_b, null_safe_condition(left, hot_b, list(zip(left_keys, hk))), "left")
-    seed = F.xxhash64(*[F.col(c) for c in (salt_cols or left.columns)])
-    lh = lh.select(*[left[c] for c in left.columns],
-                   F.pmod(seed, F.coalesce(F.col("_salts"), F.lit(1))).cast("int").alias("_lsalt"))
-
-    rh = right.join(hot_b, null_safe_condition(right, hot_b, list(zip(right_keys, hk))), "left")
-    rh = rh.select(*[right[c] for c in right.columns],
-                   F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-                   .alias("_rsalt"))
-
-    cond = null_safe_condition(lh, rh, list(zip(left_keys, right_keys))) & (lh["_lsalt"] == rh["_rsalt"])
-    out = lh.join(rh, cond, how)
-    return out.drop("_lsalt", "_rsalt")
+        raise ValueError(f"split_join does not support how={how!r}")
+    part = F.floor(F.col(position) / F.lit(width))
+    names = [f"_key_{i}" for i in range(len(left_keys))]
+    parts = (left if positions is None else positions).select(
+        *[F.col(k).alias(n) for k, n in zip(left_keys, names)], part.alias("_rpart")).distinct()
+    copies = right.join(parts, null_safe_condition(right, parts, list(zip(right_keys, names)))) \
+        .select(*[right[c] for c in right.columns], "_rpart")
+    rows = left.withColumn("_lpart", part)
+    cond = null_safe_condition(rows, copies, list(zip(left_keys, right_keys))) & rows["_lpart"].eqNullSafe(copies["_rpart"])
+    return rows.join(copies, cond, how).drop("_lpart", "_rpart")

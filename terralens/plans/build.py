@@ -21,7 +21,7 @@ values.
 
 Plan shape: profile records are hash-partitioned once on (run, position
 bucket); de-duplication and the carry-forward walk both run on that
-partitioning. The name join salts hot names. ``countryId`` numbers the pairs
+partitioning. The name join splits every name by position. ``countryId`` numbers the pairs
 of each run by profile position, then geography position, in position
 buckets, so no run ever lands in one task.
 """
@@ -41,7 +41,7 @@ from terralens.functions.lists import (
     non_empty,
     usable_first_currency,
 )
-from terralens.operators.joins import ROWS_PER_SALT, hot_keys, salted_join
+from terralens.operators.joins import JOIN_WIDTH, split_join
 from terralens.operators.ordered import (
     BUCKET,
     DEFAULT_BUCKET_WIDTH,
@@ -104,12 +104,12 @@ def profile_walk(profile: DataFrame, deduplicate: bool = True, carry: bool = Tru
 
 
 def profile_name_keys(profile: DataFrame) -> DataFrame:
-    """(run_id, commonName) of every profile record: the cheap input for hot-name detection."""
-    return profile.select(RUN, F.col("name.common").alias("commonName"))
+    """(run_id, pos, commonName) of every profile record: tells the name join cheaply where each name occurs."""
+    return profile.select(RUN, "pos", F.col("name.common").alias("commonName"))
 
 
 def pair_records(walked: DataFrame, geography: DataFrame, name_keys: DataFrame | None = None,
-                 rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                 join_width: int = JOIN_WIDTH) -> DataFrame:
     """Same-run pairs of profile and geography records with equal names (NULL matches NULL).
 
     ``walked`` comes from ``profile_walk`` and ``geography`` from
@@ -117,27 +117,24 @@ def pair_records(walked: DataFrame, geography: DataFrame, name_keys: DataFrame |
     a run gives m * n pairs. Geography columns are prefixed ``g_``.
     """
     geo = geography.select(*[F.col(c).alias(f"g_{c}") for c in geography.columns])
-    hot = None
-    if name_keys is not None:
-        hot = hot_keys(name_keys, [RUN, "commonName"], rows_per_salt)
-    return salted_join(walked, geo, [RUN, "commonName"], [f"g_{RUN}", "g_nameCommon"], "inner",
-                       hot=hot, salt_cols=[RUN, "pos"], rows_per_salt=rows_per_salt)
+    return split_join(walked, geo, [RUN, "commonName"], [f"g_{RUN}", "g_nameCommon"], "inner", "pos", join_width,
+                      name_keys)
 
 
 def unnumbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
                      carry: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
-                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                     join_width: int = JOIN_WIDTH) -> DataFrame:
     """Pairs of every run, without ids: for reports that only count or group them."""
     walked = profile_walk(profile, deduplicate, carry, width)
     geo = first_landed_geography(geography, deduplicate)
-    return pair_records(walked, geo, profile_name_keys(profile), rows_per_salt)
+    return pair_records(walked, geo, profile_name_keys(profile), join_width)
 
 
 def numbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
                    carry: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
-                   rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                   join_width: int = JOIN_WIDTH) -> DataFrame:
     """Pairs of every run with ``countryId``: 1, 2, ... by profile pos, then geography pos."""
-    pairs = unnumbered_pairs(profile, geography, deduplicate, carry, width, rows_per_salt)
+    pairs = unnumbered_pairs(profile, geography, deduplicate, carry, width, join_width)
     return assign_row_ids(pairs, [RUN], ["pos", "g_pos"], "countryId", width)
 
 
@@ -176,28 +173,28 @@ def typed_columns(pairs: DataFrame, with_ids: bool = True) -> list:
 
 def typed_rows(profile: DataFrame, geography: DataFrame, with_ids: bool = True,
                deduplicate: bool = True, width: int = DEFAULT_BUCKET_WIDTH,
-               rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+               join_width: int = JOIN_WIDTH) -> DataFrame:
     """Rows of the typed table; ``with_ids=False`` skips numbering for reports that do not show ids."""
     if with_ids:
-        pairs = numbered_pairs(profile, geography, deduplicate, False, width, rows_per_salt)
+        pairs = numbered_pairs(profile, geography, deduplicate, False, width, join_width)
     else:
-        pairs = unnumbered_pairs(profile, geography, deduplicate, False, width, rows_per_salt)
+        pairs = unnumbered_pairs(profile, geography, deduplicate, False, width, join_width)
     return pairs.select(*typed_columns(pairs, with_ids))
 
 
 def build_country_data(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
                        width: int = DEFAULT_BUCKET_WIDTH,
-                       rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                       join_width: int = JOIN_WIDTH) -> DataFrame:
     """The flat 17-column country table of every run, with ``run_id`` first."""
-    pairs = numbered_pairs(profile, geography, deduplicate, True, width, rows_per_salt)
+    pairs = numbered_pairs(profile, geography, deduplicate, True, width, join_width)
     return pairs.select(*flat_columns(pairs))
 
 
 def build_countries(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
                     width: int = DEFAULT_BUCKET_WIDTH,
-                    rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                    join_width: int = JOIN_WIDTH) -> DataFrame:
     """The typed country table of every run: real lists, nothing carried between records."""
-    return typed_rows(profile, geography, True, deduplicate, width, rows_per_salt)
+    return typed_rows(profile, geography, True, deduplicate, width, join_width)
 
 
 def flatten_profile(profile: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -219,10 +216,10 @@ def flatten_geography(geography: DataFrame) -> DataFrame:
 
 
 def join_feeds(profile: DataFrame, geography: DataFrame,
-               rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+               join_width: int = JOIN_WIDTH) -> DataFrame:
     """Same-run name pairs: run_id, profile_pos, geography_pos, commonName."""
     walked = profile_walk(profile, True, False)
     pairs = pair_records(walked, first_landed_geography(geography), profile_name_keys(profile),
-                         rows_per_salt)
+                         join_width)
     return pairs.select(RUN, F.col("pos").alias("profile_pos"),
                         F.col("g_pos").alias("geography_pos"), "commonName")

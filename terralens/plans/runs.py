@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terralens.operators.joins import ROWS_PER_SALT, hot_keys, null_safe_condition, salted_join
+from terralens.operators.joins import JOIN_WIDTH, null_safe_condition, split_join
 from terralens.operators.ordered import first_delivery
 from terralens.plans.build import (
     FIRST_LANDED,
@@ -33,25 +33,24 @@ def first_landed_names(feed: DataFrame, label: str) -> DataFrame:
 
 
 def _raw_names(feed: DataFrame) -> DataFrame:
-    return feed.select(RUN, F.col("name.common").alias("commonName"))
+    return feed.select(RUN, "pos", F.col("name.common").alias("commonName"))
 
 
 def _unmatched_side(records: DataFrame, raw: DataFrame, other: DataFrame,
-                    rows_per_salt: int) -> DataFrame:
+                    join_width: int) -> DataFrame:
     other_keys = other.select(F.col(RUN).alias("o_run_id"), F.col("commonName").alias("o_name")) \
         .distinct()
-    hot = hot_keys(raw, [RUN, "commonName"], rows_per_salt)
-    return salted_join(records, other_keys, [RUN, "commonName"], ["o_run_id", "o_name"],
-                       "left_anti", hot=hot, salt_cols=[RUN, "pos"], rows_per_salt=rows_per_salt)
+    return split_join(records, other_keys, [RUN, "commonName"], ["o_run_id", "o_name"], "left_anti", "pos", join_width,
+                      raw)
 
 
 def unmatched_feed_records(profile: DataFrame, geography: DataFrame,
-                           rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                           join_width: int = JOIN_WIDTH) -> DataFrame:
     """Records of either feed whose name has no partner in the other feed of the same run."""
     p = first_landed_names(profile, PROFILE)
     g = first_landed_names(geography, GEOGRAPHY)
-    return _unmatched_side(p, _raw_names(profile), g, rows_per_salt) \
-        .unionByName(_unmatched_side(g, _raw_names(geography), p, rows_per_salt))
+    return _unmatched_side(p, _raw_names(profile), g, join_width) \
+        .unionByName(_unmatched_side(g, _raw_names(geography), p, join_width))
 
 
 def name_collisions(profile: DataFrame, geography: DataFrame) -> DataFrame:
@@ -89,9 +88,9 @@ def run_match_summary(profile: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def carried_values_report(profile: DataFrame, geography: DataFrame,
-                          rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                          join_width: int = JOIN_WIDTH) -> DataFrame:
     """Per run: flat rows, and how many show a currency or language value carried from an earlier record."""
-    pairs = unnumbered_pairs(profile, geography, rows_per_salt=rows_per_salt)
+    pairs = unnumbered_pairs(profile, geography, join_width=join_width)
     no_currency = F.col("currency").isNull()
     no_languages = F.col("languageNames").isNull() | (F.size("languageNames") == 0)
     carried_code = F.col("codeSymbol_carried.code")
@@ -104,13 +103,13 @@ def carried_values_report(profile: DataFrame, geography: DataFrame,
 
 
 def run_null_profile(profile: DataFrame, geography: DataFrame,
-                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                     join_width: int = JOIN_WIDTH) -> DataFrame:
     """Per run and flat-table column: the number of NULL values.
 
     Every pair gets a ``countryId``, so that column has no NULLs; the pairs
     are therefore counted without the numbering pass.
     """
-    pairs = unnumbered_pairs(profile, geography, rows_per_salt=rows_per_salt)
+    pairs = unnumbered_pairs(profile, geography, join_width=join_width)
     flat = pairs.select(*flat_columns(pairs, with_ids=False))
     columns = [c for c in flat.columns if c != RUN]
     wide = flat.groupBy(RUN).agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns],

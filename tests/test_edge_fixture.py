@@ -68,7 +68,7 @@ def feeds(spark):
 
 @pytest.fixture(scope="module")
 def flat(feeds):
-    return build.build_country_data(*feeds, width=2, rows_per_salt=1).drop("run_id").cache()
+    return build.build_country_data(*feeds, width=2, join_width=1).drop("run_id").cache()
 
 
 def test_flat_table(flat):
@@ -135,10 +135,10 @@ def test_profiles(flat):
 
 
 def test_typed_answers(feeds):
-    counts = typed.typed_language_counts(*feeds, rows_per_salt=1).first()
+    counts = typed.typed_language_counts(*feeds, join_width=1).first()
     assert (counts.english, counts.french, counts.multilingual) == (3, 3, 3)
     per_cont = sorted((r.continent, r.n_countries) for r in
-                      typed.typed_countries_per_continent(*feeds, rows_per_salt=1).collect())
+                      typed.typed_countries_per_continent(*feeds, join_width=1).collect())
     assert per_cont == [("Africa", 1), ("Antarctica", 1), ("Asia", 1), ("Europe", 4), ("North America", 1)]
     codes = sorted((r.commonName, r.code_no, r.code) for r in typed.dialling_codes(*feeds).collect()
                    if r.commonName == "Dunmar")
@@ -151,7 +151,7 @@ def test_match_reports(feeds):
     summary = runs.run_match_summary(*feeds).first()
     assert (summary.profile_records, summary.geography_records, summary.joined_rows,
             summary.profile_unmatched, summary.geography_unmatched) == (8, 8, 7, 1, 1)
-    unmatched = sorted((r.feed, r.commonName) for r in runs.unmatched_feed_records(*feeds, rows_per_salt=1).collect())
+    unmatched = sorted((r.feed, r.commonName) for r in runs.unmatched_feed_records(*feeds, join_width=1).collect())
     assert unmatched == [("geography", "Orphan"), ("profile", "Ghost")]
     carried = runs.carried_values_report(*feeds).first()
     assert (carried.n_rows, carried.currency_carried, carried.languages_carried,

@@ -1,8 +1,7 @@
 """Generic operators against brute-force versions on small rows built here.
 
 The bucketed operators must equal the plain whole-group window for any
-bucket width; the salted join must equal the plain null-safe join whether or
-not keys are salted. Inputs include NULL keys, NULL values, all-NULL buckets
+bucket width; the split join must equal the plain null-safe join for any width. Inputs include NULL keys, NULL values, all-NULL buckets
 and empty groups.
 """
 
@@ -20,11 +19,10 @@ from terralens.operators import (
     carry_forward,
     count_distinct_values,
     first_delivery,
-    hot_keys,
     profile_duplicates,
     profile_nulls,
     running_total,
-    salted_join,
+    split_join,
     top_n_per_group,
 )
 
@@ -74,8 +72,8 @@ def test_first_delivery_keeps_earliest_then_smallest_id(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
-@pytest.mark.parametrize("rows_per_salt", [1, 3, 1_000_000])
-def test_salted_join_equals_plain_join(spark, how, rows_per_salt):
+@pytest.mark.parametrize("join_width", [1, 3, 1_000_000])
+def test_split_join_equals_plain_join(spark, how, join_width):
     rnd = random.Random(11)
     names = ["hot", "warm", "cold", None]
     left = spark.createDataFrame(
@@ -84,17 +82,17 @@ def test_salted_join_equals_plain_join(spark, how, rows_per_salt):
     right = spark.createDataFrame(
         [(r, j, rnd.choice(names + ["lonely"])) for r in range(3) for j in range(6)],
         "g_run long, g_pos long, g_name string")
-    got = salted_join(left, right, ["run", "name"], ["g_run", "g_name"], how,
-                      salt_cols=["run", "pos"], rows_per_salt=rows_per_salt)
+    got = split_join(left, right, ["run", "name"], ["g_run", "g_name"], how, "pos", join_width)
     cond = (left["run"] == right["g_run"]) & left["name"].eqNullSafe(right["g_name"])
     exp = left.join(right, cond, how)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, exp.collect()), key=repr)
 
 
-def test_hot_keys_are_bounded_and_salted(spark):
-    df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 5 + [(None,)] * 20, "k string")
-    hot = {r.k: r._salts for r in hot_keys(df, ["k"], rows_per_salt=10, max_keys=1).collect()}
-    assert hot == {"a": 5}
+def test_split_join_with_many_equally_frequent_keys(spark):
+    left = spark.range(4000).selectExpr("id AS pos", "id % 200 AS k")
+    right = spark.range(150).selectExpr("id AS g_k", "id * 2 AS v")
+    got = split_join(left, right, ["k"], ["g_k"], width=500)
+    assert got.count() == 3000 and got.filter("k <> g_k OR v <> 2 * k").count() == 0
 
 
 def test_top_n_per_group_keeps_ties_and_nulls_last(spark):

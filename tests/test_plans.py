@@ -53,10 +53,10 @@ def test_top_k_without_full_sort(spark):
     assert "TakeOrderedAndProject" in plan(jobs.largest_by_area(spark, data_dir("sf0.001")))
 
 
-def test_build_salts_through_a_bounded_broadcast(spark):
+def test_name_join_reads_name_positions_from_a_narrow_scan_and_limits_nothing(spark):
     text = plan(jobs.build_country_data(spark, data_dir("sf0.001")))
-    assert "TakeOrderedAndProject" in text  # the heaviest-keys list has a fixed bound
-    assert "ReadSchema: struct<run_id:bigint,name:struct<common:string>>" in text
+    assert "ReadSchema: struct<run_id:bigint,pos:bigint,name:struct<common:string>>" in text
+    assert "TakeOrderedAndProject" not in text and "GlobalLimit" not in text
 
 
 def test_views_answer_sql(spark, tmp_path):
