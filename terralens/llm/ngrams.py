@@ -44,7 +44,7 @@ class Model(NamedTuple):
     types: int
 
 
-def score_texts(docs: DataFrame, training: DataFrame, prior: float = 2.0, smoothing: float = 0.1, base: float = 1.5,
+def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3, smoothing: float = 0.1, base: float = 1.5,
                 min_pairs: int = 2, max_filter_bytes: int = 64 << 20, max_frequent: int = 1 << 20,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every document under a model of word pairs counted in ``training``.
@@ -59,8 +59,8 @@ def score_texts(docs: DataFrame, training: DataFrame, prior: float = 2.0, smooth
     at most ``max_frequent`` of them, and the others are joined by key.
 
     ``score`` reads all counts from a log-frequency Bloom filter. A token after
-    another has probability (c(pair) + prior * p(token)) / (c(first) + prior),
-    where p is the smoothed single-token probability. Single tokens and pairs
+    another has probability w * c(pair) / c(first) + (1 - w) * p(token), where w
+    is ``pair_weight`` and p the smoothed single-token probability. Single tokens and pairs
     seen ``min_pairs`` times are stored; if they would need more than
     ``max_filter_bytes``, the least frequent levels are left out until they fit.
     """
@@ -71,7 +71,7 @@ def score_texts(docs: DataFrame, training: DataFrame, prior: float = 2.0, smooth
     model = Model(_build_filter(counts, base, max_filter_bytes), known, known_counts, tokens, types)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = staged(numbered_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-                    .mapInArrow(_scores(shared, prior, smoothing),
+                    .mapInArrow(_scores(shared, pair_weight, smoothing),
                                 "doc_id long, row long, n_tokens long, n_known long, base_score double, "
                                 "score double, rare array<struct<hash:long,times:int>>"), "scores")
     unseen = tokens + smoothing * (types + 1)
@@ -213,7 +213,7 @@ def stored_counts(table: CountFilter, hashes: np.ndarray) -> np.ndarray:
     return middle[level]
 
 
-def _scores(shared: Broadcast, prior: float,
+def _scores(shared: Broadcast, pair_weight: float,
             smoothing: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         model = shared.value
@@ -229,7 +229,7 @@ def _scores(shared: Broadcast, prior: float,
             before[1:] = which[:-1]
             before[offsets[:-1]] = np.searchsorted(kinds, END)
             together = np.minimum(stored_counts(model.filter, pairs)[pair], held[before])
-            score = np.log10((together + prior * alone[which]) / (held[before] + prior))
+            score = np.log10(pair_weight * together / np.maximum(held[before], 1) + (1 - pair_weight) * alone[which])
 
             at = np.minimum(np.searchsorted(model.frequent, kinds), max(0, len(model.frequent) - 1))
             frequent = model.frequent[at] == kinds if len(model.frequent) else np.zeros(len(kinds), bool)
