@@ -27,15 +27,26 @@ COUNTED_TOGETHER = 1 << 21
 
 
 class CountFilter(NamedTuple):
-    """Quantised counts: an n-gram counted c times is stored at levels 1 to ``1 + floor(log(c) / log(base))``."""
+    """Quantised counts: an n-gram counted c times is stored at levels 1 to ``1 + floor(log(c) / log(base))``.
+
+    ``bits`` is one slice of the filter, from segment ``first`` on; the whole
+    filter has ``segments``.
+    """
 
     bits: np.ndarray
     base: float
     levels: int
+    first: int
+    segments: int
+
+    @property
+    def end(self) -> int:
+        """The segment after this slice."""
+        return self.first + len(self.bits) * 8 // SEGMENT_BITS
 
 
 class Model(NamedTuple):
-    """What workers need to score: the filter, the frequent tokens' exact counts, and corpus totals."""
+    """What workers need to score: a slice of the filter, the frequent tokens' exact counts, and corpus totals."""
 
     filter: CountFilter
     frequent: np.ndarray
@@ -60,20 +71,28 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
 
     ``score`` reads all counts from a log-frequency Bloom filter. A token after
     another has probability w * c(pair) / c(first) + (1 - w) * p(token), where w
-    is ``pair_weight`` and p the smoothed single-token probability. Single tokens and pairs
-    seen ``min_pairs`` times are stored; if they would need more than
-    ``max_filter_bytes``, the least frequent levels are left out until they fit.
+    is ``pair_weight`` and p the smoothed single-token probability. All single tokens and
+    all pairs seen ``min_pairs`` times are stored, so the filter grows with the
+    corpus. Workers hold at most ``max_filter_bytes`` of it at a time: a larger
+    filter is sent in slices, and each pass over the texts notes the levels that
+    its slice knows. The scores do not depend on the number of slices.
     """
     counts = staged(_counts(numbered_texts(training, id_col, text_col), min_pairs), "ngram-counts")
     single = counts.filter("size = 1")
     tokens, types = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known, known_counts, rarest = _frequent(single, max_frequent)
-    model = Model(_build_filter(counts, base, max_filter_bytes), known, known_counts, tokens, types)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = staged(numbered_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-                    .mapInArrow(_scores(shared, pair_weight, smoothing),
-                                "doc_id long, row long, n_tokens long, n_known long, base_score double, "
-                                "score double, rare array<struct<hash:long,times:int>>"), "scores")
+    rows = numbered_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    for part in count_filters(counts, base, max_filter_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(Model(part, known, known_counts, tokens, types))
+        if part.end < part.segments:
+            rows = staged(rows.mapInArrow(_note_levels(shared), "doc_id long, text string, row long, levels binary"),
+                          "ngram-levels")
+        else:
+            rows = staged(rows.mapInArrow(_scores(shared, pair_weight, smoothing),
+                                          "doc_id long, row long, n_tokens long, n_known long, base_score double, "
+                                          "score double, rare array<struct<hash:long,times:int>>"), "scores")
+        shared.unpersist()
+    scored = rows
     unseen = tokens + smoothing * (types + 1)
     rare = scored.select("row", F.explode("rare").alias("t")).select("row", "t.hash", "t.times")
     rare = rare.join(single.filter(F.col("n") < rarest).select("hash", "n"), "hash", "left")
@@ -149,23 +168,23 @@ def _frequent(single: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int
     return hashes[order], n[order], rarest
 
 
-def _build_filter(counts: DataFrame, base: float, max_bytes: int) -> CountFilter:
-    """Store each n-gram at all levels up to its own; segments are filled where their n-grams are."""
+def count_filters(counts: DataFrame, base: float, max_bytes: int) -> Iterator[CountFilter]:
+    """Store each n-gram at all levels up to its own, and give the filter in slices of at most ``max_bytes``.
+
+    Segments are filled where their n-grams are; a slice holds one segment at least.
+    """
     level = _levels(F.col("n"), base)
-    found = counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
-    entries, least = 0, 1
-    for row in found:
-        if (entries + row["n"] * row["level"]) * BITS_PER_ENTRY > max_bytes * 8:
-            least = row["level"] + 1
-            break
-        entries += row["n"] * row["level"]
+    entries, levels = counts.agg(F.coalesce(F.sum(level.cast("long")), F.lit(0)), F.coalesce(F.max(level), F.lit(0))).first()
     segments = int(entries * BITS_PER_ENTRY) // SEGMENT_BITS + 1
-    rows = counts.select("hash", level.alias("level")).filter(F.col("level") >= least) \
-        .withColumn("segment", F.pmod("hash", F.lit(segments)).cast("int")).repartition(max(1, segments // 8), "segment")
-    bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    for row in rows.mapInArrow(_fill, "segment int, bits binary").toLocalIterator():
-        bits[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.ravel(), base, max((r["level"] for r in found), default=0))
+    size = max(1, max_bytes * 8 // SEGMENT_BITS)
+    rows = counts.select("hash", level.alias("level"), F.pmod("hash", F.lit(segments)).cast("int").alias("segment"))
+    for first in range(0, segments, size):
+        end = min(first + size, segments)
+        own = rows.filter(F.col("segment").between(first, end - 1)).repartition(max(1, (end - first) // 8), "segment")
+        bits = np.zeros((end - first, SEGMENT_BITS // 8), np.uint8)
+        for row in own.mapInArrow(_fill, "segment int, bits binary").toLocalIterator():
+            bits[row["segment"] - first] |= np.frombuffer(row["bits"], np.uint8)
+        yield CountFilter(bits.ravel(), base, levels, first, segments)
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +212,12 @@ def _places(hashes: np.ndarray, level: int) -> Iterator[np.ndarray]:
         yield ((h + np.uint64(i) * step) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
 
 
-def stored_counts(table: CountFilter, hashes: np.ndarray) -> np.ndarray:
-    """Expected counts of n-grams: probe level after level until one is missing."""
-    segments = len(table.bits) * 8 // SEGMENT_BITS
-    signed = hashes.view(np.int64)
-    starts = np.mod(signed, segments) * SEGMENT_BITS
-    level, active = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+def stored_levels(table: CountFilter, hashes: np.ndarray) -> np.ndarray:
+    """Levels of n-grams: probe level after level until one is missing. Those of other slices have level 0."""
+    segment = np.mod(hashes.view(np.int64), table.segments)
+    level = np.zeros(len(hashes), np.uint8)
+    active = np.flatnonzero((segment >= table.first) & (segment < table.end))
+    starts = (segment - table.first) * SEGMENT_BITS
     for at in range(1, table.levels + 1):
         held = np.ones(len(active), bool)
         for place in _places(hashes[active], at):
@@ -208,9 +227,38 @@ def stored_counts(table: CountFilter, hashes: np.ndarray) -> np.ndarray:
         if not len(active):
             break
         level[active] = at
+    return level
+
+
+def expected_counts(table: CountFilter) -> np.ndarray:
+    """For each level from 0 on, the middle of the counts it stands for."""
     low = np.ceil(table.base ** np.arange(table.levels + 1) - 1e-9)
-    middle = np.concatenate([[0], (low[:-1] + np.maximum(low[:-1], low[1:] - 1)) / 2])
-    return middle[level]
+    return np.concatenate([[0], (low[:-1] + np.maximum(low[:-1], low[1:] - 1)) / 2])
+
+
+def _known_levels(table: CountFilter, block: Block, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Levels of every token and of its pair with the one before, from this slice and the passes before."""
+    levels = np.empty((len(tokens), 2), np.uint8)
+    for column, grams in enumerate((tokens, pairs_of(tokens, offsets))):
+        kinds, which = np.unique(grams, return_inverse=True)
+        levels[:, column] = stored_levels(table, kinds)[which]
+    if "levels" in block.rows.schema.names:
+        levels += np.frombuffer(b"".join(block.rows.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
+    return levels
+
+
+def _note_levels(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add to each document the levels that one slice of the filter knows: two bytes a token."""
+
+    def run(batches):
+        for block in text_blocks(batches):
+            tokens, offsets = tokens_of(block)
+            levels = _known_levels(shared.value.filter, block, tokens, offsets)
+            noted = [levels[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+            yield pa.record_batch({**{c: block.rows.column(c) for c in ("doc_id", "text", "row")},
+                                   "levels": pa.array(noted, pa.binary())})
+
+    return run
 
 
 def _scores(shared: Broadcast, pair_weight: float,
@@ -218,19 +266,19 @@ def _scores(shared: Broadcast, pair_weight: float,
     def run(batches):
         model = shared.value
         total = model.tokens + smoothing * (model.types + 1)
+        middle = expected_counts(model.filter)
         for block in text_blocks(batches):
             tokens, offsets = tokens_of(block)
             owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            kinds, which = np.unique(tokens, return_inverse=True)
-            held = stored_counts(model.filter, kinds)
-            alone = (held + smoothing) / total
-            pairs, pair = np.unique(pairs_of(tokens, offsets), return_inverse=True)
-            before = np.empty_like(which)
-            before[1:] = which[:-1]
-            before[offsets[:-1]] = np.searchsorted(kinds, END)
-            together = np.minimum(stored_counts(model.filter, pairs)[pair], held[before])
-            score = np.log10(pair_weight * together / np.maximum(held[before], 1) + (1 - pair_weight) * alone[which])
+            held, together = middle[_known_levels(model.filter, block, tokens, offsets)].T
+            # A document's first token follows an end, which is also its last token.
+            before = np.empty_like(held)
+            before[1:] = held[:-1]
+            before[offsets[:-1]] = held[offsets[1:] - 1]
+            score = np.log10(pair_weight * np.minimum(together, before) / np.maximum(before, 1)
+                             + (1 - pair_weight) * (held + smoothing) / total)
 
+            kinds, which = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(model.frequent, kinds), max(0, len(model.frequent) - 1))
             frequent = model.frequent[at] == kinds if len(model.frequent) else np.zeros(len(kinds), bool)
             exact = np.where(frequent, model.frequent_counts[at] if len(model.frequent) else 0, 0)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import cloudpickle
 
 from terralens.llm import decontaminate, lines, ngrams, passages, quality, sharding, simhash
 
@@ -230,10 +231,27 @@ def test_stored_counts_are_near_the_real_ones(spark):
     n = (np.arange(1, 4001) ** 2 % 977 + 1).astype(np.int64)
     hashes = ngrams.mix(np.arange(4000, dtype=np.uint64))
     rows = spark.createDataFrame([(int(h), int(c)) for h, c in zip(hashes.view(np.int64), n)], "hash long, n long")
-    table = ngrams._build_filter(rows, 1.5, 1 << 20)
-    stored = ngrams.stored_counts(table, hashes)
+    table, = ngrams.count_filters(rows, 1.5, 1 << 20)
+    stored = ngrams.expected_counts(table)[ngrams.stored_levels(table, hashes)]
     assert ((stored >= n / 1.6) | (n < 3)).all() and np.median(stored / n) < 1.3
-    assert (ngrams.stored_counts(table, ngrams.mix(hashes)) > 0).mean() < 0.1
+    assert (ngrams.stored_levels(table, ngrams.mix(hashes)) > 0).mean() < 0.1
+
+
+def test_scores_do_not_depend_on_the_slices_of_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SEGMENT_BITS", 1 << 10)
+    # Workers must see the smaller segments too.
+    cloudpickle.register_pickle_by_value(ngrams)
+    try:
+        rng = random.Random(4)
+        rows = [(i, sentence(rng, 80)) for i in range(60)] + [(100 + i, t) for i, t in enumerate(ODD_TEXTS)]
+        docs = frame(spark, rows)
+        whole = sorted(ngrams.score_texts(docs, docs).collect())
+        slices = list(ngrams.count_filters(spark.createDataFrame([(i * 977, 3) for i in range(900)], "hash long, n long"),
+                                           1.5, 256))
+        assert len(slices) > 3 and slices[-1].end == slices[-1].segments
+        assert sorted(ngrams.score_texts(docs, docs, max_filter_bytes=256).collect()) == whole
+    finally:
+        cloudpickle.unregister_pickle_by_value(ngrams)
 
 
 def test_quality_model_learns_lines_and_scores_odd_texts(spark):
