@@ -1,7 +1,8 @@
 """Every job as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the landed tables as ``<table>.parquet``:
-``profile_feed``, ``geography_feed``, ``feed_responses`` and ``country_data``.
+``profile_feed``, ``geography_feed``, ``feed_responses``, ``territory_feed`` and
+``country_data``.
 Each function reads what it needs and returns a lazy DataFrame, except the
 load jobs, which write before they return their report.
 """
@@ -13,7 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from terralens.plans import build, loads, recommend, runs, typed, warehouse
+from terralens.plans import build, loads, recommend, runs, territories, typed, warehouse
 from terralens.session import checkpoint_root, warehouse_root
 from terralens.sources import responses as resp
 from terralens.sources.tables import (
@@ -21,6 +22,7 @@ from terralens.sources.tables import (
     FEED_RESPONSES,
     GEOGRAPHY_FEED,
     PROFILE_FEED,
+    TERRITORY_FEED,
     read_table,
     stream_table,
 )
@@ -104,6 +106,29 @@ def territory_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.territory_churn(read_table(spark, data_dir, PROFILE_FEED))
 
 
+# Territories followed across runs.
+
+def population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population of each territory per run, and its change since the last known figure."""
+    return territories.population_trend(read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def currency_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territories whose first currency differs from the one they had before."""
+    return territories.currency_switches(read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def territory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dated history of every territory to staging.territory_history; return the table."""
+    return territories.territory_history(read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def link_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile records with the territory key that both their names point to."""
+    return territories.link_territories(read_table(spark, data_dir, PROFILE_FEED),
+                                        read_table(spark, data_dir, TERRITORY_FEED))
+
+
 # Per-run questions on the typed table.
 
 def typed_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,10 +386,18 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the profile feed: first delivery and deliveries per run position."""
     f = _stream_folders(spark, "feed_dedup")
     stream_feeds.stream_feed_dedup(stream_table(spark, data_dir, PROFILE_FEED),
-                                   f["target"], f["checkpoint"]).awaitTermination()
+                                   f["landed"], f["target"], f["checkpoint"]).awaitTermination()
     return stream_feeds.read_first_deliveries(spark, f["target"])
 
 
+def stream_current_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the keyed feed into a table with one current row per territory."""
+    f = _stream_folders(spark, "current_territories")
+    stream_feeds.stream_current_territories(stream_table(spark, data_dir, TERRITORY_FEED),
+                                            f["landed"], f["target"], f["checkpoint"]).awaitTermination()
+    return stream_feeds.read_current_territories(spark, f["target"])
+
+
 def stream_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds: records, late records and the largest delay per run and feed."""
     f = _stream_folders(spark, "landing_lag")

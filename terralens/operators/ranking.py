@@ -23,6 +23,26 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         .filter(F.col("_group_rank") <= n).drop("_group_rank")
 
 
+def top_values_per_group(df: DataFrame, keys: Sequence[str], value: str, order: Column, n: int) -> DataFrame:
+    """Rows whose ``value`` ranks at most ``n`` within their group (SQL ``RANK``), so all ties are kept.
+
+    Returns what ``top_n_per_group`` does with ties, but equal rows never meet
+    in one task: rows are counted per value, the leading values of each group
+    are ranked by these counts, and the few that qualify select the rows by a
+    semi-join, whose skewed keys adaptive execution can split.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    w = Window.partitionBy(*keys).orderBy(order)
+    leading = counts.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= n)
+    ahead = F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    top = leading.withColumn("_ahead", ahead).filter(F.col("_ahead") < n) \
+        .select(*[F.col(c).alias(f"_top_{i}") for i, c in enumerate([*keys, value])])
+    same = F.lit(True)
+    for i, c in enumerate([*keys, value]):
+        same = same & df[c].eqNullSafe(top[f"_top_{i}"])
+    return df.join(top, same, "left_semi")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a per-partition top-k."""
     return df.orderBy(*order).limit(k)

@@ -11,6 +11,7 @@ each feed run is one load, and later jobs prune to the runs they read.
 - ``replace_load`` replaces the table's contents, so reruns are idempotent.
 - ``load_from_responses`` starts from the raw paged responses, quarantines
   rejected runs with their reasons, and appends only accepted runs.
+- ``fetch_and_load`` does the same from the requests on, and reports per run.
 - ``relational_load`` writes through JDBC: executors insert in parallel into a
   staging table, then one database transaction creates the target table from
   the staging table's schema and moves every row, so a failure leaves the
@@ -20,6 +21,7 @@ each feed run is one load, and later jobs prune to the runs they read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +31,7 @@ from terralens.operators.aggregates import profile_duplicates, profile_nulls
 from terralens.plans.build import RUN, build_country_data
 from terralens.session import checkpoint_root
 from terralens.sources import responses as resp
+from terralens.sources.rest import fetch_pages
 
 DEFAULT_TABLE = "staging.country_data"
 PARTITION_BY = (RUN,)
@@ -92,11 +95,11 @@ def _whole_table_overwrite(spark: SparkSession):
         spark.conf.set(OVERWRITE_MODE, previous)
 
 
-def write_rows(staged: DataFrame, table: str, overwrite: bool = False,
-               location: str | None = None) -> int:
+def write_rows(staged: DataFrame, table: str, overwrite: bool = False, location: str | None = None,
+               partition_by: tuple[str, ...] = PARTITION_BY) -> int:
     """Append ``staged`` to ``table``, or replace the whole table; returns the rows this write stored."""
     spark = staged.sparkSession
-    ensure_table(spark, table, staged, location)
+    ensure_table(spark, table, staged, location, partition_by)
     target_cols = spark.table(table).columns
     obs = Observation("rows_written")
     observed = staged.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -171,6 +174,20 @@ def quarantine_rows(status: DataFrame, missing: DataFrame) -> DataFrame:
     return rejected.unionByName(paths).unionByName(absent)
 
 
+def _split_runs(responses: DataFrame, quarantine_table: str,
+                quarantine_location: str | None) -> tuple[DataFrame, DataFrame]:
+    """The accepted runs of raw responses, and their flat rows; reasons against the others are quarantined."""
+    pages = stage(resp.page_summary(resp.response_metadata(responses)))  # one row per page
+    status = resp.run_feed_status(pages)
+    decoded = stage(resp.decode_pages(responses, pages))
+    missing = resp.check_required_fields(decoded)
+    accepted = stage(accepted_runs(status, missing))
+    write_rows(stage(quarantine_rows(status, missing)), quarantine_table, location=quarantine_location)
+    good = decoded.join(accepted, RUN, "left_semi")
+    return accepted, stage(build_country_data(resp.parse_profile_elements(good), resp.parse_geography_elements(good),
+                                              deduplicate=False))
+
+
 def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
                         quarantine_table: str | None = None, location: str | None = None,
                         quarantine_location: str | None = None, jdbc_url: str | None = None,
@@ -183,20 +200,7 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
     written to a new relational table ``table`` in one transaction. Returns
     the report of ``warehouse_load`` over the rows this job wrote.
     """
-    pages = stage(resp.page_summary(resp.response_metadata(responses)))  # one row per page
-    status = resp.run_feed_status(pages)
-    decoded = stage(resp.decode_pages(responses, pages))
-    missing = resp.check_required_fields(decoded)
-    accepted = accepted_runs(status, missing)
-
-    quarantine_table = quarantine_table or f"{table}_quarantine"
-    q = stage(quarantine_rows(status, missing))
-    write_rows(q, quarantine_table, overwrite=False, location=quarantine_location)
-
-    good = decoded.join(accepted, RUN, "left_semi")
-    profile = resp.parse_profile_elements(good)
-    geography = resp.parse_geography_elements(good)
-    staged = stage(build_country_data(profile, geography, deduplicate=False))
+    _, staged = _split_runs(responses, quarantine_table or f"{table}_quarantine", quarantine_location)
     preview(staged)
     if jdbc_url:
         written = write_relational(staged, jdbc_url, table, jdbc_properties)
@@ -206,6 +210,27 @@ def load_from_responses(responses: DataFrame, table: str = DEFAULT_TABLE,
     return load_report(staged, written)
 
 
+def fetch_and_load(requests: DataFrame, table: str = DEFAULT_TABLE, timeout: float = 30.0,
+                   open_url: Callable | None = None) -> DataFrame:
+    """Fetch every page of both feeds, then load the accepted runs and report on each run.
+
+    ``requests`` has one row per request, as ``fetch_pages`` takes them. A
+    request that fails does not stop the job; its run is refused unless another
+    request for the page succeeds. Accepted runs are appended to ``table``, the
+    reasons against the others to ``<table>_quarantine``. Returns per run:
+    ``requests``, ``failed_requests``, ``loaded`` and ``rows_written``.
+    """
+    responses = stage(fetch_pages(requests, timeout, fail_on_error=False, open_url=open_url))
+    accepted, rows = _split_runs(responses, f"{table}_quarantine", None)
+    write_rows(rows, table)
+    asked = responses.groupBy(RUN).agg(F.count("*").alias("requests"),
+                                       F.count_if(F.col("http_status") != 200).alias("failed_requests"))
+    written = rows.groupBy(RUN).agg(F.count("*").alias("rows_written"))
+    return asked.join(accepted.withColumn("loaded", F.lit(True)), RUN, "left").join(written, RUN, "left").select(
+        RUN, "requests", "failed_requests", F.coalesce("loaded", F.lit(False)).alias("loaded"),
+        F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
+
+
 def write_relational(staged: DataFrame, url: str, table: str,
                      properties: dict[str, str] | None = None, num_partitions: int = 8) -> int:
     """Write ``staged`` to a new relational table in one transaction; returns the rows written.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terralens.operators.aggregates import share_by_group
 from terralens.operators.joins import JOIN_WIDTH
-from terralens.operators.ranking import top_n_per_group
+from terralens.operators.ranking import top_values_per_group
 from terralens.plans.build import RUN, typed_rows
 
 
@@ -45,7 +45,7 @@ def typed_largest_per_continent(profile: DataFrame, geography: DataFrame, n: int
     """Per run and continent: the ``n`` largest countries by whole area, keeping ties."""
     t = _rows(profile, geography, False, join_width)
     spread = t.select(RUN, F.explode("continents").alias("continent"), "commonName", "area")
-    return top_n_per_group(spread, [RUN, "continent"], [F.desc_nulls_last("area")], n, ties=True)
+    return top_values_per_group(spread, [RUN, "continent"], "area", F.desc_nulls_last("area"), n)
 
 
 def language_country_counts(profile: DataFrame, geography: DataFrame,

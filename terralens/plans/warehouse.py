@@ -26,7 +26,7 @@ from terralens.operators.aggregates import (
     profile_nulls,
     share_by_group,
 )
-from terralens.operators.ranking import top_k, top_n_per_group
+from terralens.operators.ranking import top_k, top_n_per_group, top_values_per_group
 
 WAREHOUSE_COLUMNS = ["startOfWeek", "commonName", "officialName", "independent", "unNumber",
                      "currencyCode", "currencyName", "currencySymbol", "capital", "region",
@@ -112,14 +112,14 @@ def smallest_by_area(cd: DataFrame, k: int = 5) -> DataFrame:
 
 def largest_per_continent(cd: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` largest rows by area of each continent text, keeping ties."""
-    return top_n_per_group(cd.select("continents", "commonName", "area"), ["continents"],
-                           [F.desc_nulls_last("area")], n, ties=True)
+    return top_values_per_group(cd.select("continents", "commonName", "area"), ["continents"], "area",
+                                F.desc_nulls_last("area"), n)
 
 
 def least_populous_per_continent(cd: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` least populous rows of each continent text (NULL first), keeping ties and zeros."""
-    return top_n_per_group(cd.select("continents", "commonName", "population"), ["continents"],
-                           [F.asc_nulls_first("population")], n, ties=True)
+    return top_values_per_group(cd.select("continents", "commonName", "population"), ["continents"], "population",
+                                F.asc_nulls_first("population"), n)
 
 
 def top_currencies_per_region(cd: DataFrame, n: int = 2) -> DataFrame:

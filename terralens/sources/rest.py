@@ -1,6 +1,6 @@
 """Fetching the country feeds over HTTP on executors.
 
-``RestFeedSource`` is a Python data source (``spark.read.format("rest_feed")``)
+``fetch_pages`` answers a table of requests of any size. ``RestFeedSource`` is a Python data source (``spark.read.format("rest_feed")``)
 with one input partition per request URL, so pages are fetched in parallel by
 executors, never by the Spark driver. Each request asks only for the selected
 fields (``?fields=a,b``), stops after a timeout, and fails the task on an HTTP
@@ -14,10 +14,14 @@ the landed responses: feed, request number, status, fetch time and body.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
-from collections.abc import Iterator, Sequence
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,10 @@ from terralens.session import checkpoint_root
 PROFILE_FIELDS = ["name", "independent", "unMember", "startOfWeek", "currencies", "idd", "capital",
                   "languages", "region", "subregion"]
 GEOGRAPHY_FIELDS = ["name", "area", "population", "continents"]
+FIELDS = {"profile": PROFILE_FIELDS, "geography": GEOGRAPHY_FIELDS}
+
+# Status of a request that got no answer in time, or none at all.
+NO_ANSWER = 0
 
 SCHEMA = "feed string, request_no int, url string, http_status int, fetched_at timestamp, body string"
 
@@ -41,6 +49,52 @@ def with_fields(url: str, fields: Sequence[str]) -> str:
     return f"{url}{sep}fields={','.join(fields)}"
 
 
+def fetch_pages(requests: DataFrame, timeout: float = 30.0, fail_on_error: bool = True, tasks: int = 64,
+                open_url: Callable | None = None) -> DataFrame:
+    """Answer a table of requests on executors, shaped like the landed responses table.
+
+    ``requests`` has ``response_id``, ``run_id``, ``feed``, ``request_no``,
+    ``fetched_at`` (which orders repeated requests for a page) and ``url``. Each
+    request asks for its feed's fields only. With ``fail_on_error`` an HTTP
+    error status or a missing answer fails the job; otherwise the row keeps the
+    status (0 without an answer) and the body, if any. Requests are spread over
+    ``tasks`` tasks. ``open_url`` stands in for ``urllib.request.urlopen``.
+
+    A lost executor repeats its requests, so write the result down before using
+    it twice.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ask = open_url or urllib.request.urlopen
+
+    def answer(url: str, feed: str) -> tuple[int, str | None]:
+        try:
+            with ask(with_fields(url, FIELDS.get(feed, ())), timeout=timeout) as response:
+                return response.status or 200, response.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            if fail_on_error:
+                raise RuntimeError(f"run feed {feed!r}: a request was answered with HTTP {err.code}") from err
+            return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException):  # refused, unreachable, broken off or timed out
+            if fail_on_error:
+                raise
+            return NO_ANSWER, None
+
+    columns = "response_id long, run_id long, feed string, request_no int, fetched_at timestamp"
+    names = [c.split()[0] for c in columns.split(", ")]
+
+    def run(batches):
+        for rows in batches:
+            for i in range(rows.num_rows):  # one page in memory at a time
+                row = rows.slice(i, 1)
+                status, body = answer(row["url"][0].as_py(), row["feed"][0].as_py())
+                yield pa.record_batch({**{name: row[name] for name in names},
+                                       "http_status": pa.array([status], pa.int32()),
+                                       "body": pa.array([body], pa.string())})
+
+    return requests.select(*names, "url").repartition(tasks, "response_id") \
+        .mapInArrow(run, f"{columns}, http_status int, body string")
+
+
 class RestFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.urls = json.loads(options["urls"])
@@ -53,9 +107,6 @@ class RestFeedReader(DataSourceReader):
         return [InputPartition(i) for i in range(len(self.urls))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        import urllib.error
-        import urllib.request
-
         if partition is None:  # no URLs: Spark asks for one empty partition
             return
         request_no = partition.value

@@ -15,6 +15,7 @@ PROFILE_FEED = "profile_feed"
 GEOGRAPHY_FEED = "geography_feed"
 FEED_RESPONSES = "feed_responses"
 COUNTRY_DATA = "country_data"
+TERRITORY_FEED = "territory_feed"
 
 
 def table_path(data_dir: str, name: str) -> str:

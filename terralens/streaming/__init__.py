@@ -5,7 +5,7 @@
 - ``feeds.stream_country_build``: the flat country table, rebuilt for the runs each batch touches.
 - ``responses.stream_response_decode``: decoded elements of the accepted run feeds.
 
-Each writes per micro-batch under the batch id (``versioned``), so a replayed
-batch overwrites itself, and each has a ``read_*`` function for the current
-result.
+``feeds.stream_current_territories`` keeps the newest record of each territory.
+Writes are restart-safe (``versioned``), and each stream has a ``read_*``
+function for the current result.
 """

@@ -3,62 +3,43 @@
 Responses arrive over time, and a page that failed may be fetched again
 later, so a run feed can change from incomplete to complete (or the reverse,
 when a later page fails). Each micro-batch therefore lands its responses and
-re-decodes only the run feeds it touched, from all responses landed for them.
-It writes their status and their elements under the batch's id; readers take
-the newest status of each run feed and, unless it is rejected, the elements
-written with it. Rejected run feeds stay visible through ``read_rejected``.
+re-decodes only the runs it touched, from all responses landed for them. It
+replaces those runs' elements and their list of rejected feeds, so both tables
+always hold the current answer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terralens.sources import responses as resp
-from terralens.streaming.feeds import _read_landed, _start
-from terralens.streaming.versioned import BATCH, read_log, write_batch
+from terralens.streaming.feeds import _start
+from terralens.streaming.versioned import read_current, rebuild
 
-RUN_FEED = ["run_id", "feed"]
 # Columns the stream writes (DDL).
-STATUS_SCHEMA = "run_id bigint, feed string, rejected boolean"
+REJECTED_SCHEMA = "run_id bigint, feed string"
 ELEMENT_SCHEMA = "run_id bigint, feed string, pos bigint, request_no int, response_id bigint, element string"
 
 
 def stream_response_decode(responses: DataFrame, landed: str, target: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the decoding stream; elements go to ``target/elements``, statuses to ``target/status``."""
-    schema = responses.schema
+    """Start the decoding stream; elements go to ``target/elements``, rejected run feeds to ``target/rejected``."""
+    derive = {f"{target}/elements": resp.decode_feed_responses, f"{target}/rejected": _rejected}
+    return _start(responses, lambda batch, batch_id: rebuild(batch, batch_id, landed, ["run_id"], derive),
+                  checkpoint, "response_decode", output_mode="append", available_now=available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, landed, batch_id, ["run_id"])
-        touched = batch.select(*RUN_FEED).distinct()  # reads two columns, not the bodies
-        seen = _read_landed(spark, landed, schema).join(touched, RUN_FEED, "left_semi")
-        status = resp.run_feed_status(resp.page_summary(resp.response_metadata(seen))) \
-            .select(*RUN_FEED, "rejected")
-        write_batch(status, f"{target}/status", batch_id)
-        write_batch(resp.decode_feed_responses(seen), f"{target}/elements", batch_id, ["run_id"])
 
-    return _start(responses, handle, checkpoint, "response_decode", output_mode="append",
-                  available_now=available_now)
-
-
-def _newest_status(spark: SparkSession, target: str) -> DataFrame:
-    status = read_log(spark, f"{target}/status", STATUS_SCHEMA)
-    newest = F.max_by(F.struct(BATCH, "rejected"), F.col(BATCH)).alias("_s")
-    return status.groupBy(*RUN_FEED).agg(newest) \
-        .select(*RUN_FEED, F.col(f"_s.{BATCH}").alias(BATCH), F.col("_s.rejected").alias("rejected"))
+def _rejected(responses: DataFrame) -> DataFrame:
+    status = resp.run_feed_status(resp.page_summary(resp.response_metadata(responses)))
+    return status.filter("rejected").select(*resp.RUN_FEED)
 
 
 def read_decoded(spark: SparkSession, target: str) -> DataFrame:
     """Current elements of the accepted run feeds: run_id, feed, pos, request_no, response_id, element."""
-    accepted = _newest_status(spark, target).filter(~F.col("rejected")).drop("rejected")
-    elements = read_log(spark, f"{target}/elements", ELEMENT_SCHEMA)
-    return elements.join(accepted, [*RUN_FEED, BATCH], "left_semi") \
-        .select("run_id", "feed", "pos", "request_no", "response_id", "element")
+    return read_current(spark, f"{target}/elements", ELEMENT_SCHEMA)
 
 
 def read_rejected(spark: SparkSession, target: str) -> DataFrame:
-    """Run feeds whose newest status is rejected: the quarantine list."""
-    return _newest_status(spark, target).filter(F.col("rejected")).select(*RUN_FEED)
+    """Run feeds that some page keeps from being decoded: the quarantine list."""
+    return read_current(spark, f"{target}/rejected", REJECTED_SCHEMA)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["profile_feed", "geography_feed", "feed_responses", "country_data", "customer", "nation"]
+TABLES = ["profile_feed", "geography_feed", "feed_responses", "country_data", "territory_feed", "customer", "nation"]
 
 
 def data_dir(scale: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 from terralens import jobs
 from tests.helpers import data_dir
 
-TABLES = ["profile_feed", "geography_feed", "feed_responses", "country_data"]
+TABLES = ["profile_feed", "geography_feed", "feed_responses", "country_data", "territory_feed"]
 ALL_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "register_views")
 

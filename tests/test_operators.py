@@ -24,6 +24,7 @@ from terralens.operators import (
     running_total,
     split_join,
     top_n_per_group,
+    top_values_per_group,
 )
 
 
@@ -103,6 +104,17 @@ def test_top_n_per_group_keeps_ties_and_nulls_last(spark):
     assert sorted(r.name for r in got.collect()) == ["a", "b", "e", "f", "g"]
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 40])
+def test_top_values_per_group_equals_rank(spark, n):
+    # Many ties, null values and a null group.
+    df = spark.range(600).selectExpr("id", "nullif(id % 3, 2) AS grp", "nullif(CAST(id % 7 AS double), 6) AS v") \
+        .union(spark.createDataFrame([(700, 9, None), (701, 9, None), (702, 9, 1.0)], "id long, grp long, v double"))
+    for order in (F.desc_nulls_last("v"), F.asc_nulls_first("v")):
+        want = top_n_per_group(df, ["grp"], [order], n)
+        got = top_values_per_group(df, ["grp"], "v", order, n)
+        assert sorted(r.id for r in got.collect()) == sorted(r.id for r in want.collect())
+
+
 def test_profiles_count_nulls_and_repeats(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), (None, None), ("b", 2)], "s string, n int")
     nulls = {r.column_name: r.null_count for r in profile_nulls(df).collect()}

@@ -17,6 +17,7 @@ from terralens.reference import reference_sql
 from terralens.sources.tables import stream_table
 from terralens.streaming import feeds as sf
 from terralens.streaming import responses as sr
+from terralens.streaming import versioned as vs
 from tests.helpers import _norm, data_dir, duck_rows, spark_rows
 
 
@@ -60,11 +61,13 @@ def test_feed_dedup_and_lag_survive_restart(spark):
     for upto in (2, 4):
         _staged(p_files, p_in, upto)
         _staged(g_files, g_in, upto)
-        sf.stream_feed_dedup(_stream(spark, p_in, p_files[0]), f"{work}/dedup", f"{work}/ck_dedup") \
+        sf.stream_feed_dedup(_stream(spark, p_in, p_files[0]), f"{work}/landed", f"{work}/dedup", f"{work}/ck_dedup") \
             .awaitTermination()
         sf.stream_landing_lag(_stream(spark, p_in, p_files[0]), _stream(spark, g_in, g_files[0]),
                               f"{work}/lag", f"{work}/ck_lag").awaitTermination()
     assert Counter(spark_rows(sf.read_first_deliveries(spark, f"{work}/dedup"))) == _expected("stream_feed_dedup")
+    stored = spark.read.parquet(f"{work}/dedup")
+    assert stored.count() == stored.select("run_id", "pos").distinct().count()
     assert Counter(spark_rows(sf.read_landing_lag(spark, f"{work}/lag"))) == _expected("stream_landing_lag")
 
 
@@ -80,6 +83,35 @@ def test_country_build_survives_restart(spark):
                                 f"{work}/landed", f"{work}/target", f"{work}/ck").awaitTermination()
     got = Counter(spark_rows(sf.read_country_build(spark, f"{work}/target")))
     assert got == _expected("build_country_data")
+    assert spark.read.parquet(f"{work}/target").count() == got.total()
+
+
+def test_current_territories_survive_restart(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = _split("territory_feed", "landed_at", 3, os.path.join(work, "all"))
+    folder = os.path.join(work, "in")
+    for upto in (1, 3):
+        _staged(files, folder, upto)
+        sf.stream_current_territories(_stream(spark, folder, files[0]), f"{work}/landed", f"{work}/target",
+                                      f"{work}/ck").awaitTermination()
+    got = Counter(spark_rows(sf.read_current_territories(spark, f"{work}/target")))
+    assert got == _expected("stream_current_territories")
+    assert spark.read.parquet(f"{work}/target").count() == got.total()
+
+
+def test_rebuild_reads_touched_runs_and_empties_partitions(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 7)], "run_id long, v long")
+    keep = {f"{work}/target": lambda seen: seen.filter("v < 8")}
+    vs.rebuild(rows, 0, f"{work}/landed", ["run_id"], keep)
+    # Run 1 loses its rows; run 2 is not touched.
+    gone = {f"{work}/target": lambda seen: seen.filter("v > 8")}
+    vs.rebuild(rows.filter("v = 5"), 1, f"{work}/landed", ["run_id"], gone)
+    assert spark_rows(vs.read_current(spark, f"{work}/target", "run_id long, v long")) == [(2, 7)]
+    seen = vs.landed_rows(spark, f"{work}/landed", rows.schema, spark.createDataFrame([(2,)], "run_id long"))
+    assert spark_rows(seen) == [(7, 2)] or spark_rows(seen) == [(2, 7)]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan.split("PartitionFilters:")[1].split("]")[0] and "2" in plan.split("PartitionFilters:")[1]
 
 
 def test_response_decode_survives_restart(spark):
