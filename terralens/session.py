@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting as a backstop to the explicit splitting, no web UI, and streaming
-# state kept in RocksDB, since the de-duplication stream holds one key per
-# run position.
+# state kept in RocksDB.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
