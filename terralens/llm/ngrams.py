@@ -56,8 +56,8 @@ class Model(NamedTuple):
 
 
 def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3, smoothing: float = 0.1, base: float = 1.5,
-                min_pairs: int = 2, max_filter_bytes: int = 64 << 20, max_frequent: int = 1 << 20,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                max_filter_bytes: int = 64 << 20, max_frequent: int = 1 << 20, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """Log10 probability of every document under a model of word pairs counted in ``training``.
 
     Tokens are the words, with A-Z lower-cased, and one end per document; a
@@ -71,13 +71,12 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
 
     ``score`` reads all counts from a log-frequency Bloom filter. A token after
     another has probability w * c(pair) / c(first) + (1 - w) * p(token), where w
-    is ``pair_weight`` and p the smoothed single-token probability. All single tokens and
-    all pairs seen ``min_pairs`` times are stored, so the filter grows with the
-    corpus. Workers hold at most ``max_filter_bytes`` of it at a time: a larger
+    is ``pair_weight`` and p the smoothed single-token probability. All single
+    tokens and all pairs are stored, so the filter grows with the corpus. Workers hold at most ``max_filter_bytes`` of it at a time: a larger
     filter is sent in slices, and each pass over the texts notes the levels that
     its slice knows. The scores do not depend on the number of slices.
     """
-    counts = staged(_counts(numbered_texts(training, id_col, text_col), min_pairs), "ngram-counts")
+    counts = staged(_counts(numbered_texts(training, id_col, text_col)), "ngram-counts")
     single = counts.filter("size = 1")
     tokens, types = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known, known_counts, rarest = _frequent(single, max_frequent)
@@ -119,11 +118,10 @@ def pairs_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(before * PAIR + tokens)
 
 
-def _counts(texts: DataFrame, min_pairs: int) -> DataFrame:
-    """Occurrences of every token and of pairs seen often enough: ``hash``, ``size`` (1 or 2), ``n``."""
+def _counts(texts: DataFrame) -> DataFrame:
+    """Occurrences of every token and every pair: ``hash``, ``size`` (1 or 2), ``n``."""
     partial = texts.mapInArrow(_count_hashes, "hash long, size int, n long")
-    return partial.groupBy("hash", "size").agg(F.sum("n").alias("n")) \
-        .filter((F.col("size") == 1) | (F.col("n") >= min_pairs))
+    return partial.groupBy("hash", "size").agg(F.sum("n").alias("n"))
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -227,6 +227,14 @@ def test_language_model_counts_are_exact_and_pairs_help(spark):
     assert ngrams.score_texts(frame(spark, []).limit(0), training).count() == 0
 
 
+def test_pairs_seen_once_in_training_raise_the_score(spark):
+    rows = [(0, " ".join(WORDS[:60])), (1, " ".join(reversed(WORDS[:60])))]
+    got = {r["doc_id"]: r for r in ngrams.score_texts(frame(spark, rows), frame(spark, rows[:1])).collect()}
+    assert abs(got[0]["base_score"] - got[1]["base_score"]) < 1e-6
+    assert abs(got[0]["score"] - 61 * np.log10(0.3 + 0.7 * 1.1 / (61 + 0.1 * 62))) < 1e-6
+    assert got[1]["score"] < 2 * got[0]["score"]
+
+
 def test_stored_counts_are_near_the_real_ones(spark):
     n = (np.arange(1, 4001) ** 2 % 977 + 1).astype(np.int64)
     hashes = ngrams.mix(np.arange(4000, dtype=np.uint64))
