@@ -128,6 +128,29 @@ def test_repeated_passages_are_cut_at_their_offsets(spark):
     assert passages.remove_repeated_passages(frame(spark, []).limit(0)).count() == 0
 
 
+def test_all_repeated_passages_and_lines_go_to_the_word(spark):
+    rng = random.Random(8)
+    shared = [sentence(rng, n) for n in (3, 12, 24, 25, 25, 26, 28, 30, 35, 40)]
+    rows = []
+    for i in range(80):
+        one, two = rng.choice(shared), rng.choice(shared)
+        rows.append((i, f"{sentence(rng, 9)}\n{one}\n{sentence(rng, 7)} {two} {sentence(rng, 6)}"))
+    rows += [(90, " ".join(["same"] * 60)), (91, rows[0][1].replace("\n", " "))]
+    seen, want = {}, {}
+    for i, text in rows:
+        lines_of, words, gone = [x.split() for x in text.split("\n")], text.split(), set()
+        stretches = [(at, tuple(words[at:at + 25])) for at in range(len(words) - 24)]
+        stretches += [(sum(map(len, lines_of[:k])), tuple(x)) for k, x in enumerate(lines_of) if len(x) < 25]
+        for at, stretch in stretches:
+            doc, place = seen.setdefault(stretch, (i, at))
+            if doc < i or at >= place + len(stretch):
+                gone.update(range(at, at + len(stretch)))
+        if gone:
+            want[i] = [w for k, w in enumerate(words) if k not in gone]
+    got = {r["doc_id"]: r["text"].split() for r in passages.remove_repeated_passages(frame(spark, rows)).collect()}
+    assert got == want and len(want[90]) == 25 and not want[91]
+
+
 def test_a_passage_repeated_inside_one_document_stays_once(spark):
     passage = sentence(random.Random(6), 50)
     row = passages.remove_repeated_passages(frame(spark, [(1, f"ä {passage}\n{passage}\nend")])).first()
@@ -315,11 +338,13 @@ def test_blocks_split_batches_without_changing_words():
         assert [len(h) for h in hashes] == [0, 1, 2, 2, 2] and hashes[3] == hashes[4]
 
 
-def test_units_do_not_depend_on_the_documents_beside_a_text():
-    from terralens.llm.blocks import text_blocks
+def test_anchors_do_not_depend_on_the_documents_beside_a_text():
+    from terralens.llm.blocks import text_blocks, words_of
 
     rng = random.Random(13)
     texts = [sentence(rng, 40) for _ in range(6)]
-    alone = [passages.units_of(next(text_blocks(iter([pa.record_batch({"text": [t]})]))))[1] for t in texts]
-    words, units = passages.units_of(next(text_blocks(iter([pa.record_batch({"text": texts})]))))
-    assert sorted({int(x) for own, at in zip(alone, words.offsets) for x in own + at}) == units.tolist()
+    alone = [words_of(next(text_blocks(iter([pa.record_batch({"text": [t]})])))) for t in texts]
+    words = words_of(next(text_blocks(iter([pa.record_batch({"text": texts})]))))
+    for column, found in enumerate(passages.anchors_of(words, 25)[:2]):
+        own = [passages.anchors_of(w, 25)[column] + at for w, at in zip(alone, words.offsets)]
+        assert len(found) == 6 * 16 and np.concatenate(own).tolist() == found.tolist()
