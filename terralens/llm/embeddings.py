@@ -30,7 +30,7 @@ class Coder(NamedTuple):
     tables: int
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall: float = 0.995,
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall: float | None = None,
                            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -44,8 +44,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall:
     Equal vectors are compared once. A vector's code is the signs of its random
     rotations. Vectors meet in a bucket if a stretch of their codes agrees;
     there are as many buckets per vector as make a pair at exactly
-    ``min_cosine`` meet with probability ``recall`` (closer pairs meet almost
-    surely), and codes grow with the table so that buckets stay small. Where
+    ``min_cosine`` meet with probability ``recall`` (closer pairs meet more
+    surely), and codes grow with the table so that buckets stay small. By
+    default the chance to miss such a pair is 0.01 divided by the number of
+    vectors, so that no link is expected to be lost in the whole table. Where
     they meet, codes and stored correction factors give an unbiased estimate of
     the cosine, and only pairs whose confidence bound reaches ``min_cosine`` are
     computed exactly; no other pair links. Members of a large bucket are
@@ -83,11 +85,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall:
         (F.col("vec_id") == component).alias("kept"))
 
 
-def make_coder(dim: int, n: int, min_cosine: float, recall: float) -> Coder:
+def make_coder(dim: int, n: int, min_cosine: float, recall: float | None = None) -> Coder:
     """Bits per key from the number of vectors, then tables from the recall; the rotations are always the same."""
-    width = min(40, max(8, math.ceil(math.log2(max(n, 1) / 8 + 1))))
+    width = min(40, max(8, math.ceil(math.log2(max(n, 1) / 64 + 1))))
     meet = (1 - math.acos(min_cosine) / math.pi) ** width
-    tables = math.ceil(math.log(1 - recall) / math.log1p(-meet))
+    missed = 0.01 / max(n, 1) if recall is None else 1 - recall
+    tables = math.ceil(math.log(missed) / math.log1p(-meet))
     random = np.random.default_rng(dim)
     parts = [np.linalg.qr(random.standard_normal((dim, dim)))[0] for _ in range(-(-width * tables // dim))]
     return Coder(np.hstack(parts), width, tables)
@@ -121,7 +124,7 @@ def estimates(bits: np.ndarray, factors: np.ndarray, others: np.ndarray, coder:
     return signs.reshape(len(bits), -1) @ (others @ coder.rotations).T, 5 * error
 
 
-def _linked(unique: DataFrame, dim: int, n: int, min_cosine: float, recall: float) -> DataFrame:
+def _linked(unique: DataFrame, dim: int, n: int, min_cosine: float, recall: float | None) -> DataFrame:
     """For each vector and bucket: ``links`` found there and ``root``, the smallest id connected there."""
     coder = unique.sparkSession.sparkContext.broadcast(make_coder(dim, n, min_cosine, recall))
 

@@ -40,6 +40,18 @@ def test_linked_vectors_match_all_pairs(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(none).count() == 0
 
 
+def test_no_link_just_above_the_threshold_is_lost(spark):
+    rng = np.random.default_rng(3)
+    one, other = rng.normal(size=(2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    two = 0.9501 * one + (1 - 0.9501 ** 2) ** 0.5 * other
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, two]))]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {(i, 1, i % 4000) for i in range(8000)}
+
+
 def test_cosine_estimates_are_unbiased_and_bounded():
     rng = np.random.default_rng(2)
     units = rng.normal(size=(400, 48))
