@@ -128,6 +128,12 @@ def test_repeated_passages_are_cut_at_their_offsets(spark):
     assert passages.remove_repeated_passages(frame(spark, []).limit(0)).count() == 0
 
 
+def test_a_short_line_stays_in_its_first_document_only(spark):
+    rows = [(1, "one two\nleft"), (2, "right\nOne  two"), (3, "one two three")]
+    got = passages.remove_repeated_passages(frame(spark, rows)).collect()
+    assert [(r["doc_id"], r["text"]) for r in got] == [(2, "right\n")]
+
+
 def test_all_repeated_passages_and_lines_go_to_the_word(spark):
     rng = random.Random(8)
     shared = [sentence(rng, n) for n in (3, 12, 24, 25, 25, 26, 28, 30, 35, 40)]
