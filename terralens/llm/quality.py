@@ -21,6 +21,8 @@ for _i, _members in enumerate(BYTE_CLASSES, 1):
     CLASS_OF[list(_members)] = _i
 N_CLASSES = len(BYTE_CLASSES) + 1
 N_FEATURES = N_CLASSES + 5
+# Training advances line by line, so a longer document is split into chains of so many lines.
+CHAIN = 1000
 
 
 class LineModel(NamedTuple):
@@ -50,22 +52,30 @@ def score_quality(docs: DataFrame, model: LineModel, text_col: str = "text") ->
     return rows.mapInArrow(_scores(model), extended(kept.schema, "quality_score double"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_lines: int = 100,
+def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_lines: int = 400_000,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel:
     """Train the line model on documents labelled 1 (good) or 0.
 
     A document's label stands for each of its lines. Training uses the
-    ``max_docs`` labelled documents with the smallest hash of their id, without
-    those of more than ``max_lines`` lines, so the driver holds a bounded
-    number of small feature rows. Null labels are ignored. With no labelled
-    document every score is 0.5.
+    ``max_docs`` labelled documents with the smallest hash of their id, or fewer
+    once they have ``max_lines`` lines together, so the driver holds a bounded
+    number of small feature rows. Documents of any length take part; very long
+    ones are trained on as several chains. Null labels are ignored. With no
+    labelled document every score is 0.5.
     """
     sample = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("__id"),
                                                                F.col(label_col).cast("int").alias("label"))
-    sample = sample.orderBy(F.xxhash64("__id"), "__id").limit(max_docs)
+    sample = sample.withColumn("place", F.xxhash64("__id")).orderBy("place", "__id").limit(max_docs)
     texts = docs.select(F.col(id_col).alias("__id"), F.coalesce(text_col, F.lit("")).alias("__scored_text"))
-    rows = texts.join(F.broadcast(sample), "__id").select("label", "__scored_text", "__id") \
-        .mapInArrow(_training_rows(max_lines), "id long, label int, lines binary").orderBy("id", "lines").collect()
+    labelled = texts.join(F.broadcast(sample), "__id")
+    sizes = labelled.groupBy("place").agg(F.sum(F.regexp_count("__scored_text", F.lit("\n")) + 1).alias("lines"))
+    total, last = 0, None
+    for row in sizes.orderBy("place").collect():
+        if total >= max_lines:
+            break
+        total, last = total + row["lines"], row["place"]
+    rows = labelled.filter(F.col("place") <= F.lit(last).cast("long")).select("label", "__scored_text", "__id") \
+        .mapInArrow(_training_rows, "id long, label int, lines binary").orderBy("id", "lines").collect()
     docs_lines = [np.frombuffer(r["lines"], np.float32).reshape(-1, N_FEATURES).astype(np.float64) for r in rows]
     return _train(docs_lines, np.array([r["label"] for r in rows]))
 
@@ -165,17 +175,15 @@ def _train(docs: list[np.ndarray], labels: np.ndarray, rounds: int = 200, decay:
     return LineModel(mean, scale, weights[:-4], weights[-4:].reshape(2, 2))
 
 
-def _training_rows(max_lines: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches):
-        for block in text_blocks(batches, "__scored_text"):
-            lines, firsts, _ = line_features(block)
-            few = np.flatnonzero(np.diff(firsts) <= max_lines)
-            packed = [lines[firsts[i]:firsts[i + 1]].astype(np.float32).tobytes() for i in few]
-            yield pa.record_batch({"id": block.rows.column("__id").take(pa.array(few)).cast(pa.int64()),
-                                   "label": block.rows.column("label").take(pa.array(few)),
-                                   "lines": pa.array(packed, pa.binary())})
-
-    return run
+def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, "__scored_text"):
+        lines, firsts, _ = line_features(block)
+        chains = [(i, at, min(at + CHAIN, b)) for i, (a, b) in enumerate(zip(firsts, firsts[1:])) for at in range(a, b, CHAIN)]
+        owner = pa.array([i for i, _, _ in chains], pa.int64())
+        yield pa.record_batch({"id": block.rows.column("__id").take(owner).cast(pa.int64()),
+                               "label": block.rows.column("label").take(owner),
+                               "lines": pa.array([lines[a:b].astype(np.float32).tobytes() for _, a, b in chains],
+                                                 pa.binary())})
 
 
 def _scores(model: LineModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -311,6 +311,14 @@ def test_quality_model_learns_lines_and_scores_odd_texts(spark):
     assert quality.score_quality(docs.limit(0), model).count() == 0
 
 
+def test_quality_model_learns_from_long_documents(spark):
+    # Made-up junk: shouted words.
+    rows = [(i, "\n".join(["some plain words.", "SHOUTED WORDS!!"][i % 2] for _ in range(150 + 1000 * (i == 3)))) for i in range(8)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(8)], "doc_id long, quality int")
+    scores = quality.score_quality(frame(spark, rows), quality.fit_quality(frame(spark, rows), labels)).collect()
+    assert all((r["quality_score"] > 0.9) == (r["doc_id"] % 2 == 0) for r in scores)
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     gain, transition = rng.normal(size=9), rng.normal(size=(2, 2))
