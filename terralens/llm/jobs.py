@@ -22,6 +22,7 @@ from terralens.llm import (
     quality,
     sharding,
     simhash,
+    tokenfiles,
     warc,
 )
 from terralens.llm.staging import staging_path
@@ -123,3 +124,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _page_id(header: str) -> Column:
     return F.regexp_extract(header, r"(-?\d+)>$", 1).cast("long")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files in the shared folder, and read every document back.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the folder in
+    the environment variable TOKENIZER_DIR.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    path = staging_path(docs, "token-ids")
+    tokenfiles.write_token_files(
+        docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokenfiles.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
