@@ -18,11 +18,9 @@ the corpus, so files that a lost task left behind are never read.
 from __future__ import annotations
 
 import os
-import re
 import uuid
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +30,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terralens.llm.blocks import text_blocks
+from terralens.llm.blocks import BLOCK_BYTES, IS_SPACE, stretch_hashes, text_blocks
 from terralens.llm.staging import numbered_texts
 
 BLOCK = 1 << 16
@@ -41,24 +39,20 @@ MAGIC = b"PLANES01"
 LISTING = "listing.parquet"
 LISTED = "file string, first_id long, documents long, ids long"
 
-# White space followed by other characters. No token spans two such stretches,
-# so equal stretches are encoded once.
-STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-STRETCH_END = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
-SLICE = 1 << 20
-KEPT_BYTES = 1 << 25
-
-
-class _Numbers(dict):
-    """Numbers stretches from 1 in the order they are first asked for."""
-
-    def __missing__(self, stretch: str) -> int:
-        self[stretch] = number = len(self) + 1
-        return number
+# Last byte but one of characters that may be white space outside ASCII.
+MAYBE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+KEPT_IDS = 1 << 23
+# Values of the bytes for two independent hashes.
+PLAIN, MIXED = np.arange(256, dtype=np.uint8), np.random.default_rng(0).permutation(256).astype(np.uint8)
 
 
 class Encoder:
-    """Encodes texts with a tokenizer, keeping the ids of about ``KEPT_BYTES`` of stretches seen before."""
+    """Encodes texts with a tokenizer, each stretch of text once.
+
+    A stretch is white space and what follows it up to the next white space. No
+    token spans two stretches. About ``KEPT_IDS`` ids of stretches are kept and
+    found again by the stretches' hashes.
+    """
 
     def __init__(self, tokenizer: str, end_id: int):
         from tokenizers import Tokenizer
@@ -68,38 +62,63 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.kept = _Numbers(), 0
-        self.ids, self.sizes = np.array([self.end_id], np.uint32), np.ones(1, np.int64)
+        """Start anew, with the end id as number 0."""
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.sizes, self.checks = np.array([self.end_id], np.uint32), np.ones(1, np.int32), np.zeros(1, np.uint64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by the end id, and how many every text has."""
-        if self.kept > KEPT_BYTES:
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the UTF-8 texts between ``offsets``, each followed by the end id, and how many every text has."""
+        if len(self.ids) > KEPT_IDS:
             self._forget()
-        known, found, ends = len(self.numbers), array("q"), []
-        for text in texts:
-            for part in slices(text):
-                found.extend(map(self.numbers.__getitem__, STRETCH.findall(part)))
-            found.append(0)
-            ends.append(len(found) - 1)
-        new = list(islice(self.numbers, known, None))
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.kept += sum(map(len, new)) + 100 * len(new)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, encoded), np.int64))
-        found = np.frombuffer(found, np.int64)
-        sizes, starts = self.sizes[found], (np.cumsum(self.sizes) - self.sizes)[found]
-        after = np.cumsum(sizes)
+        bounds = np.append(stretch_starts(data, offsets), len(data))
+        parts, first = [np.zeros(0, np.int32)], 0
+        while first < len(bounds) - 1:
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
+            parts.append(self._known(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]))
+            first = last
+        ends = np.searchsorted(bounds[:-1], offsets[1:])
+        found = np.insert(np.concatenate(parts), ends, 0)
+        sizes = self.sizes[found]
+        after = np.cumsum(sizes, dtype=np.int64)
+        starts = (np.cumsum(self.sizes) - self.sizes)[found]
         ids = self.ids[np.arange(sizes.sum()) + np.repeat(starts - after + sizes, sizes)]
-        return ids, np.diff(after[ends], prepend=0)
+        return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
+
+    def _known(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The number of every stretch between ``bounds``; new ones are encoded first."""
+        hashes, checks = (stretch_hashes(values[data], bounds[:-1], bounds[1:]) for values in (PLAIN, MIXED))
+        unique, example, back = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, unique)
+        new = np.append(self.hashes, 0)[at] != unique
+        new[at == len(self.hashes)] = True
+        numbers = self._add(data, bounds, checks, example[new])
+        self.hashes = np.insert(self.hashes, at[new], unique[new])
+        self.numbers = np.insert(self.numbers, at[new], numbers)
+        found = self.numbers[np.searchsorted(self.hashes, unique)][back]
+        clash = np.flatnonzero(self.checks[found] != checks)  # equal hashes of different stretches
+        if len(clash):
+            found[clash] = self._add(data, bounds, checks, clash)
+        return found
+
+    def _add(self, data: np.ndarray, bounds: np.ndarray, checks: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Encode some stretches and return their new numbers."""
+        texts = [data[a:b].tobytes().decode() for a, b in zip(bounds[which], bounds[which + 1])]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        numbers = np.arange(len(self.sizes), len(self.sizes) + len(which), dtype=np.int32)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, encoded), np.int32))
+        self.checks = np.append(self.checks, checks[which])
+        return numbers
 
 
-def slices(text: str, size: int = SLICE) -> Iterator[str]:
-    """A text in parts of about ``size`` characters, cut where stretches end."""
-    at = 0
-    while len(text) - at > size and (cut := STRETCH_END.search(text, at + size)):
-        yield text[at:cut.start()]
-        at = cut.start()
-    yield text[at:]
+def stretch_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts begin, and where ASCII white space follows a character that is certainly none."""
+    start = np.zeros(len(data) + 1, bool)
+    space = IS_SPACE[data]
+    start[1:-1] = space[1:] & ~space[:-1]
+    start[2:-1] &= (data[1:-1] < 0x80) | ~MAYBE_SPACE[data[:-2]]
+    start[offsets[:-1]] = True
+    return np.flatnonzero(start[:-1])
 
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
@@ -200,7 +219,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+        tokenizer = spark.sparkContext.broadcast([file.read()])
     store, root = fs.FileSystem.from_uri(path)
     store.create_dir(root)
     ordered = numbered_texts(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -213,13 +232,15 @@ def _write(tokenizer: Broadcast, path: str, end_id: int, bits: bool) -> Callable
         block = next(blocks, None)
         if block is None:
             return
-        encoder, name = Encoder(tokenizer.value, end_id), f"{uuid.uuid4().hex}.ids"
+        if len(tokenizer.value) == 1:  # a worker's later tasks go on with the same encoder
+            tokenizer.value.append(Encoder(tokenizer.value[0], end_id))
+        encoder, name = tokenizer.value[1], f"{uuid.uuid4().hex}.ids"
         first = block.rows.column("doc_id")[0].as_py()
         store, root = fs.FileSystem.from_uri(path)
         with store.open_output_stream(f"{root}/{name}") as stream:
             writer = TokenFileWriter(stream, bits)
             while block is not None:
-                ids, lengths = encoder.encode(block.rows.column("text").to_pylist())
+                ids, lengths = encoder.encode(block.data, block.offsets)
                 writer.append(block.rows.column("doc_id").to_numpy(), lengths, ids)
                 block = next(blocks, None)
             documents = writer.close()

@@ -27,16 +27,19 @@ def odd_texts():
     return [None, "", " ", "\n\n", "x" * 70_000, *mixed, "word " * 30_000, "  ends with space  "]
 
 
-def test_stretches_encode_like_whole_texts(monkeypatch):
-    monkeypatch.setattr(tokenfiles, "KEPT_BYTES", 5000)
+@pytest.mark.parametrize("block, clashes", [(1 << 20, False), (11, False), (300, True)])
+def test_stretches_encode_like_whole_texts(monkeypatch, block, clashes):
+    monkeypatch.setattr(tokenfiles, "KEPT_IDS", 1000)
+    monkeypatch.setattr(tokenfiles, "BLOCK_BYTES", block)
+    if clashes:
+        monkeypatch.setattr(tokenfiles, "PLAIN", np.arange(256, dtype=np.uint8) // 2)
     with open(MODEL, encoding="utf-8") as file:
         encoder = tokenfiles.Encoder(file.read(), 0)
-    texts = [t or "" for t in odd_texts()]
-    assert all("".join(tokenfiles.slices(t, 7)) == t for t in texts)
-    monkeypatch.setattr(tokenfiles.slices, "__defaults__", (9,))
+    texts = [(t or "").encode()[:90_000] for t in odd_texts()]
     for at in range(0, len(texts), 50):
-        ids, lengths = encoder.encode(texts[at:at + 50])
-        want = plain_ids(texts[at:at + 50])
+        part = texts[at:at + 50]
+        ids, lengths = encoder.encode(np.frombuffer(b"".join(part), np.uint8), np.cumsum([0, *map(len, part)]))
+        want = plain_ids([t.decode() for t in part])
         assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(w) for w in want]
 
 
