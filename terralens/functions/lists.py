@@ -66,12 +66,15 @@ def non_empty(values: Column | str) -> Column:
 def quote_element(x: Column) -> Column:
     """Quote a list element the way list text shows it.
 
-    Single quotes, unless the element holds a single quote and no double
-    quote; then double quotes.
+    Backslashes are doubled. Single quotes stand around the element, unless it
+    holds a single quote and no double quote; then double quotes. If it holds
+    both, its single quotes get a backslash.
     """
+    escaped = F.replace(x, F.lit("\\"), F.lit("\\\\"))
+    single = F.replace(escaped, F.lit(SINGLE_QUOTE), F.lit("\\" + SINGLE_QUOTE))
     use_double = x.contains(SINGLE_QUOTE) & ~x.contains(DOUBLE_QUOTE)
-    return F.when(use_double, F.concat(F.lit(DOUBLE_QUOTE), x, F.lit(DOUBLE_QUOTE))) \
-        .otherwise(F.concat(F.lit(SINGLE_QUOTE), x, F.lit(SINGLE_QUOTE)))
+    return F.when(use_double, F.concat(F.lit(DOUBLE_QUOTE), escaped, F.lit(DOUBLE_QUOTE))) \
+        .otherwise(F.concat(F.lit(SINGLE_QUOTE), single, F.lit(SINGLE_QUOTE)))
 
 
 def strip_chars(text: Column | str, *char_sets: str) -> Column:
@@ -90,16 +93,17 @@ def list_to_text(values: Column | str, *extra_strip: str) -> Column:
     that. An empty list gives the empty string; NULL stays NULL. Inner quotes
     survive, so ``["Europe", "Asia"]`` becomes ``Europe', 'Asia``.
 
-    When no element holds a single quote, every element takes single quotes,
-    so the list is joined with ``"', '"`` in generated code; only lists with
-    an apostrophe quote element by element.
+    When no element holds a single quote or a backslash, every element takes
+    single quotes as it is, so the list is joined with ``"', '"`` in generated
+    code; only other lists quote element by element.
     """
     c = _col(values)
     quoted_sep = SINGLE_QUOTE + LIST_SEPARATOR + SINGLE_QUOTE
     plain = F.concat(F.lit(SINGLE_QUOTE), F.array_join(c, quoted_sep), F.lit(SINGLE_QUOTE))
-    has_quote = F.array_join(c, "").contains(SINGLE_QUOTE)
+    together = F.array_join(c, "")
+    special = together.contains(SINGLE_QUOTE) | together.contains("\\")
     per_element = F.array_join(F.transform(c, quote_element), LIST_SEPARATOR)
-    joined = F.when(has_quote, per_element).otherwise(plain)
+    joined = F.when(special, per_element).otherwise(plain)
     return strip_chars(joined, SINGLE_QUOTE, *extra_strip)
 
 

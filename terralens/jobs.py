@@ -179,8 +179,11 @@ def run_region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw responses.
 
 def decode_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elements of the accepted run feeds of the raw responses, in document order."""
-    return resp.decode_feed_responses(_responses(spark, data_dir))
+    """Elements of the accepted run feeds of the raw responses, in document order.
+
+    Rejected run feeds are written to staging.rejected_run_feeds.
+    """
+    return loads.decode_and_quarantine(_responses(spark, data_dir))
 
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,19 +104,23 @@ def carry_forward(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def assign_row_ids(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                   name: str = "row_id", width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   name: str = "row_id", width: int = DEFAULT_BUCKET_WIDTH,
+                   sizes: DataFrame | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group by ``order_cols``, without gaps.
 
     The first order column must be numeric; buckets are cut from it, so the
     bucket order agrees with the row order. Each bucket numbers its own rows,
-    and a running sum of bucket sizes gives its offset.
+    and a running sum of bucket sizes gives its offset. Where rows are dear to
+    derive and cheap to count, ``sizes`` may give the counts: the group columns,
+    ``_bucket`` and ``_size``, for every bucket that has rows.
     """
     b = with_order_bucket(df, group_cols, order_cols[0], width)
     part = [*group_cols, BUCKET]
     w_in = Window.partitionBy(*part).orderBy(*order_cols)
     numbered = b.withColumn("_in_rank", F.row_number().over(w_in))
 
-    sizes = b.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    if sizes is None:
+        sizes = b.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     w_off = Window.partitionBy(*group_cols).orderBy(BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in part],

@@ -26,12 +26,14 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def top_values_per_group(df: DataFrame, keys: Sequence[str], value: str, order: Column, n: int) -> DataFrame:
     """Rows whose ``value`` ranks at most ``n`` within their group (SQL ``RANK``), so all ties are kept.
 
-    Returns what ``top_n_per_group`` does with ties, but equal rows never meet
-    in one task: rows are counted per value, the leading values of each group
-    are ranked by these counts, and the few that qualify select the rows by a
-    semi-join, whose skewed keys adaptive execution can split.
+    Returns what ``top_n_per_group`` does with ties, but tied rows never meet
+    in one task: equal rows are merged and counted, the leading values of each
+    group are ranked by these counts, and the few that qualify select the rows
+    by a semi-join, whose skewed keys adaptive execution can split. Both steps
+    start from the merged rows, whose shuffle Spark runs once.
     """
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    rows = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    counts = rows.groupBy(*keys, value).agg(F.sum("_copies").alias("_rows"))
     w = Window.partitionBy(*keys).orderBy(order)
     leading = counts.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= n)
     ahead = F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -39,8 +41,9 @@ def top_values_per_group(df: DataFrame, keys: Sequence[str], value: str, order:
         .select(*[F.col(c).alias(f"_top_{i}") for i, c in enumerate([*keys, value])])
     same = F.lit(True)
     for i, c in enumerate([*keys, value]):
-        same = same & df[c].eqNullSafe(top[f"_top_{i}"])
-    return df.join(top, same, "left_semi")
+        same = same & rows[c].eqNullSafe(top[f"_top_{i}"])
+    return rows.join(top, same, "left_semi") \
+        .select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies"))).drop("col")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -135,7 +135,23 @@ def numbered_pairs(profile: DataFrame, geography: DataFrame, deduplicate: bool =
                    join_width: int = JOIN_WIDTH) -> DataFrame:
     """Pairs of every run with ``countryId``: 1, 2, ... by profile pos, then geography pos."""
     pairs = unnumbered_pairs(profile, geography, deduplicate, carry, width, join_width)
-    return assign_row_ids(pairs, [RUN], ["pos", "g_pos"], "countryId", width)
+    return assign_row_ids(pairs, [RUN], ["pos", "g_pos"], "countryId", width,
+                          pairs_per_bucket(profile, geography, deduplicate, width))
+
+
+def pairs_per_bucket(profile: DataFrame, geography: DataFrame, deduplicate: bool = True,
+                     width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """How many pairs each position bucket has, from the number of records per name, without pairing any."""
+
+    def names(feed: DataFrame) -> DataFrame:
+        keys = feed.select(RUN, "pos", F.col("name.common").alias("name"), *(FIRST_LANDED if deduplicate else []))
+        return first_delivery(keys, [RUN, "pos"], FIRST_LANDED) if deduplicate else keys
+
+    bucket = F.floor(F.col("pos") / F.lit(width)).alias(BUCKET)
+    mine = names(profile).groupBy(RUN, bucket, "name").agg(F.count("*").alias("_mine"))
+    theirs = names(geography).groupBy(F.col(RUN).alias("_run"), F.col("name").alias("_name")).agg(F.count("*").alias("_theirs"))
+    met = mine.join(theirs, (mine[RUN] == theirs["_run"]) & mine["name"].eqNullSafe(theirs["_name"]))
+    return met.groupBy(RUN, BUCKET).agg(F.sum(F.col("_mine") * F.col("_theirs")).alias("_size"))
 
 
 def flat_columns(pairs: DataFrame, with_ids: bool = True) -> list:

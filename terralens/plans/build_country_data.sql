@@ -2,12 +2,9 @@
 WITH {{country_pairs}},
 rendered AS (
   SELECT *,
-    trim(trim(array_to_string(list_transform(capital, lambda x: CASE WHEN contains(x, '''') AND NOT contains(x, '"')
-         THEN '"' || x || '"' ELSE '''' || x || '''' END), ', '), ''''), '"') AS capital_text,
-    trim(array_to_string(list_transform(continents, lambda x: CASE WHEN contains(x, '''') AND NOT contains(x, '"')
-         THEN '"' || x || '"' ELSE '''' || x || '''' END), ', '), '''') AS continents_text,
-    iddRoot || trim(array_to_string(list_transform(iddSuffixes, lambda x: CASE WHEN contains(x, '''') AND NOT contains(x, '"')
-         THEN '"' || x || '"' ELSE '''' || x || '''' END), ', '), '''') AS idd_text
+    trim(trim(array_to_string(list_transform(capital, lambda x: {{quoted_element}}), ', '), ''''), '"') AS capital_text,
+    trim(array_to_string(list_transform(continents, lambda x: {{quoted_element}}), ', '), '''') AS continents_text,
+    iddRoot || trim(array_to_string(list_transform(iddSuffixes, lambda x: {{quoted_element}}), ', '), '''') AS idd_text
   FROM country_pairs
 )
 SELECT run_id, startOfWeek, commonName, officialName, independent, unMember AS unNumber,

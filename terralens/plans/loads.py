@@ -34,6 +34,7 @@ from terralens.sources import responses as resp
 from terralens.sources.rest import fetch_pages
 
 DEFAULT_TABLE = "staging.country_data"
+REJECTED_TABLE = "staging.rejected_run_feeds"
 PARTITION_BY = (RUN,)
 
 
@@ -174,6 +175,19 @@ def quarantine_rows(status: DataFrame, missing: DataFrame) -> DataFrame:
     return rejected.unionByName(paths).unionByName(absent)
 
 
+def decode_and_quarantine(responses: DataFrame, quarantine_table: str = REJECTED_TABLE,
+                          location: str | None = None) -> DataFrame:
+    """Elements of the accepted run feeds; the rejected ones replace the contents of ``quarantine_table``.
+
+    The quarantine says per rejected run feed how many of its responses were
+    errors or had an invalid body. Each body is measured once for both results.
+    """
+    pages = stage(resp.page_summary(resp.response_metadata(responses)))
+    rejected = resp.run_feed_status(pages).filter("rejected").drop("rejected")
+    write_rows(stage(rejected), quarantine_table, overwrite=True, location=location, partition_by=())
+    return resp.decode_pages(responses, pages)
+
+
 def _split_runs(responses: DataFrame, quarantine_table: str,
                 quarantine_location: str | None) -> tuple[DataFrame, DataFrame]:
     """The accepted runs of raw responses, and their flat rows; reasons against the others are quarantined."""
@@ -279,7 +293,8 @@ def _drop_table(spark: SparkSession, url: str, props: dict[str, str], table: str
     """Drop ``table`` if it was created."""
     conn = _connect(spark, url, props)
     try:
-        if conn.getMetaData().getTables(None, None, table.split(".")[-1].upper(), None).next():
+        name = table.split(".")[-1]  # databases store unquoted names in upper or lower case
+        if any(conn.getMetaData().getTables(None, None, n, None).next() for n in {name.upper(), name.lower(), name}):
             conn.createStatement().execute(f"DROP TABLE {table}")
     finally:
         conn.close()

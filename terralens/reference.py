@@ -3,8 +3,8 @@
 Each ``<job>.sql`` file in the package states, in DuckDB SQL over the landed
 tables registered as views under their own names, what the job of that name
 returns. Tests compare the Spark jobs with them. A file whose first line
-says ``fragment`` holds common table expressions only; ``{{name}}`` in any
-file includes fragment ``name``.
+says ``fragment`` holds common table expressions or a single expression only;
+``{{name}}`` in any file includes fragment ``name``.
 """
 
 from __future__ import annotations

@@ -49,6 +49,30 @@ def with_fields(url: str, fields: Sequence[str]) -> str:
     return f"{url}{sep}fields={','.join(fields)}"
 
 
+def answer(url: str, timeout: float, fail_on_error: bool, open_url: Callable | None = None) -> tuple[int, str | None]:
+    """Status and text of one request's answer.
+
+    Unless ``fail_on_error``, nothing a service does raises: an error status is
+    returned with what could be read of its body, and ``NO_ANSWER`` stands for a
+    request that was refused, broken off, timed out or answered with bytes that
+    are not UTF-8.
+    """
+    try:
+        with (open_url or urllib.request.urlopen)(url, timeout=timeout) as response:
+            return response.status or 200, response.read().decode("utf-8")
+    except urllib.error.HTTPError as err:
+        if fail_on_error:
+            raise RuntimeError(f"{url[:200]} answered HTTP {err.code}") from err
+        try:
+            return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException):
+            return err.code, None
+    except (OSError, http.client.HTTPException, UnicodeDecodeError):
+        if fail_on_error:
+            raise
+        return NO_ANSWER, None
+
+
 def fetch_pages(requests: DataFrame, timeout: float = 30.0, fail_on_error: bool = True, tasks: int = 64,
                 open_url: Callable | None = None) -> DataFrame:
     """Answer a table of requests on executors, shaped like the landed responses table.
@@ -64,21 +88,6 @@ def fetch_pages(requests: DataFrame, timeout: float = 30.0, fail_on_error: bool
     it twice.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ask = open_url or urllib.request.urlopen
-
-    def answer(url: str, feed: str) -> tuple[int, str | None]:
-        try:
-            with ask(with_fields(url, FIELDS.get(feed, ())), timeout=timeout) as response:
-                return response.status or 200, response.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            if fail_on_error:
-                raise RuntimeError(f"run feed {feed!r}: a request was answered with HTTP {err.code}") from err
-            return err.code, err.read().decode("utf-8", "replace")
-        except (OSError, http.client.HTTPException):  # refused, unreachable, broken off or timed out
-            if fail_on_error:
-                raise
-            return NO_ANSWER, None
-
     columns = "response_id long, run_id long, feed string, request_no int, fetched_at timestamp"
     names = [c.split()[0] for c in columns.split(", ")]
 
@@ -86,7 +95,8 @@ def fetch_pages(requests: DataFrame, timeout: float = 30.0, fail_on_error: bool
         for rows in batches:
             for i in range(rows.num_rows):  # one page in memory at a time
                 row = rows.slice(i, 1)
-                status, body = answer(row["url"][0].as_py(), row["feed"][0].as_py())
+                url = with_fields(row["url"][0].as_py(), FIELDS.get(row["feed"][0].as_py(), ()))
+                status, body = answer(url, timeout, fail_on_error, open_url)
                 yield pa.record_batch({**{name: row[name] for name in names},
                                        "http_status": pa.array([status], pa.int32()),
                                        "body": pa.array([body], pa.string())})
@@ -111,14 +121,7 @@ class RestFeedReader(DataSourceReader):
             return
         request_no = partition.value
         url = with_fields(self.urls[request_no], self.fields)
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                status = response.status if response.status is not None else 200
-                body = response.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            if self.fail_on_error:
-                raise RuntimeError(f"{url} answered HTTP {err.code}") from err
-            status, body = err.code, err.read().decode("utf-8", "replace")
+        status, body = answer(url, self.timeout, self.fail_on_error)
         yield (self.feed, request_no, url, status, dt.datetime.now(dt.timezone.utc), body)
 
 

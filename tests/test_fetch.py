@@ -14,8 +14,15 @@ from tests.helpers import spark_rows
 COLUMNS = "response_id long, run_id long, feed string, request_no int, fetched_at timestamp, url string"
 
 
+class BrokenOff(io.BytesIO):
+    """An error body whose connection breaks while it is read."""
+
+    def read(self, *size):
+        raise ConnectionResetError("reset")
+
+
 def service(bodies):
-    """Opens URLs that end in a name of ``bodies`` or in ``error`` or ``slow``; checks the fields asked for."""
+    """Opens URLs that end in a name of ``bodies`` or of a made-up failure; checks the fields asked for."""
 
     def open_url(url, timeout):
         assert timeout == 5
@@ -23,6 +30,10 @@ def service(bodies):
         assert "population" in fields or "startOfWeek" in fields
         if name == "slow":
             raise TimeoutError("timed out")
+        if name == "cut":
+            raise urllib.error.HTTPError(url, 500, "broken", {}, BrokenOff())
+        if name == "latin":
+            return addinfourl(io.BytesIO("[é]".encode("latin-1")), {}, url, 200)
         if name == "error":
             raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO(b"busy"))
         return addinfourl(io.BytesIO(bodies[name].encode()), {}, url, 200)
@@ -37,12 +48,13 @@ def requests(spark, *rows):
 
 
 def test_failed_requests_keep_their_status(spark):
-    asked = requests(spark, (1, "profile", 0, "a"), (1, "profile", 1, "error"), (1, "geography", 0, "slow"))
+    asked = requests(spark, (1, "profile", 0, "a"), (1, "profile", 1, "error"), (1, "geography", 0, "slow"),
+                     (1, "geography", 1, "latin"), (1, "geography", 2, "cut"))
     got = fetch_pages(asked, 5, fail_on_error=False, open_url=service({"a": "[é]"}))
     assert sorted((r.response_id, r.http_status, r.body) for r in got.collect()) == [
-        (0, 200, "[é]"), (1, 503, "busy"), (2, 0, None)]
-    for name in ("error", "slow"):
-        with pytest.raises(Exception, match="503|timed out"):
+        (0, 200, "[é]"), (1, 503, "busy"), (2, 0, None), (3, 0, None), (4, 500, None)]
+    for name in ("error", "slow", "latin"):
+        with pytest.raises(Exception, match="503|timed out|decode"):
             fetch_pages(requests(spark, (1, "profile", 0, name)), 5, open_url=service({})).collect()
 
 

@@ -134,7 +134,8 @@ def test_list_to_text_renders_like_the_warehouse(spark):
              (["Alpha", "Beta"], '"', "Alpha', 'Beta"),
              ([], "", ""),
              (None, "", None),
-             (["say \"hi\" it's"], "", "say \"hi\" it's"),
+             (["say \"hi\" it's"], "", "say \"hi\" it\\'s"),
+             (["back\\slash", "x"], "", "back\\\\slash', 'x"),
              (["", "x"], "", ", 'x")]
     df = spark.createDataFrame([(c[0],) for c in cases], "l array<string>")
     for (values, extra, expected), row in zip(cases, df.collect()):

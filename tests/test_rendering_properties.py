@@ -11,15 +11,15 @@ from terralens.functions import dialling_text, list_to_text
 
 
 def rule(values, extra=""):
-    """Quote each element (double quotes if it holds ' and no "), join by ', ', trim ', then extra."""
+    """Quote each element as Python shows text, join by ', ', trim ', then extra."""
     if values is None:
         return None
-    quoted = [f'"{v}"' if ("'" in v and '"' not in v) else f"'{v}'" for v in values]
+    quoted = [repr(v) for v in values]
     text = ", ".join(quoted).strip("'")
     return text.strip(extra) if extra else text
 
 
-ELEMENT = st.text(alphabet=st.sampled_from(list("ab '\",.-")), max_size=6)
+ELEMENT = st.text(alphabet=st.sampled_from(list("ab '\",.-\\")), max_size=6)
 LISTS = st.lists(st.one_of(st.none(), st.lists(ELEMENT, max_size=4)), min_size=1, max_size=25)
 
 

@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 
+from terralens.plans import loads
 from terralens.sources import responses as resp
 from terralens.sources.rest import fetch_run, with_fields
 
@@ -140,3 +141,21 @@ def test_values_of_another_type_give_null_and_non_objects_lack_every_key(spark):
     missing = {(r.pos, r.missing_path) for r in resp.check_required_fields(elements).collect()}
     top = ["name", "area", "population", "continents"]
     assert missing == {(1, p) for p in top if p != "area"} | {(i, p) for i in (2, 3) for p in top}
+
+
+def test_objects_may_repeat_a_key(spark):
+    rows = [(1, 5, "geography", 0, T0, 200, '[{"a":1,"a":2}, {"area": 3, "area": 4.5, "name": {"common": "X"}}]')]
+    responses = spark.createDataFrame(rows, SCHEMA)
+    assert [r.rejected for r in resp.response_health(responses).collect()] == [False]
+    decoded = resp.decode_feed_responses(responses)
+    assert [json.loads(r.element) for r in decoded.orderBy("pos").collect()][0] == {"a": 2}
+    assert [r.area for r in resp.parse_geography_elements(decoded).orderBy("pos").collect()] == [None, 4.5]
+
+
+def test_rejected_run_feeds_are_quarantined(spark):
+    table = "staging.rejected_in_test"
+    for _ in range(2):  # a rerun replaces the list
+        elements = loads.decode_and_quarantine(_responses(spark), table)
+    assert elements.count() == 4
+    got = {(r.run_id, r.feed, r.error_responses, r.invalid_bodies) for r in spark.table(table).collect()}
+    assert got == {(7, "profile", 0, 1), (8, "geography", 1, 0)} and spark.table(table).count() == 2
