@@ -14,9 +14,22 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from terralens.plans import build, loads, recommend, runs, territories, typed, warehouse
+from terralens.plans import (
+    build,
+    destinations,
+    loads,
+    percentiles,
+    recommend,
+    repair,
+    runs,
+    spelling,
+    territories,
+    typed,
+    warehouse,
+)
 from terralens.session import checkpoint_root, warehouse_root
 from terralens.sources import responses as resp
+from terralens.sources import shapes
 from terralens.sources.tables import (
     COUNTRY_DATA,
     FEED_RESPONSES,
@@ -26,6 +39,7 @@ from terralens.sources.tables import (
     read_table,
     stream_table,
 )
+from terralens.streaming import alerts
 from terralens.streaming import feeds as stream_feeds
 from terralens.streaming import responses as stream_responses
 
@@ -76,6 +90,11 @@ def unmatched_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.unmatched_feed_records(*_feeds(spark, data_dir))
 
 
+def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For records that the name join drops, names of the other feed at most two edits away."""
+    return spelling.suggest_name_matches(*_feeds(spark, data_dir))
+
+
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names carried by two or more records of a run and feed."""
     return runs.name_collisions(*_feeds(spark, data_dir))
@@ -129,6 +148,51 @@ def link_territories(spark: SparkSession, data_dir: str) -> DataFrame:
                                         read_table(spark, data_dir, TERRITORY_FEED))
 
 
+def profile_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked profile records beside the territory version that was valid when they were fetched."""
+    return territories.profile_version_check(read_table(spark, data_dir, PROFILE_FEED),
+                                             read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def emerging_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territories ranked by yearly population growth, with the start of new independence."""
+    return territories.emerging_markets(read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population and area percentiles per run and over all runs so far, from summaries stored in a new table."""
+    summaries = percentiles.store_summaries(read_table(spark, data_dir, GEOGRAPHY_FEED),
+                                            f"{percentiles.SUMMARY_TABLE}_{uuid.uuid4().hex[:8]}")
+    return percentiles.size_percentiles(summaries)
+
+
+# The destination catalogue.
+
+def _destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return destinations.destinations(*_feeds(spark, data_dir), read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def destination_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one current row per territory to staging.destination_catalogue; return the table."""
+    return destinations.destination_catalogue(*_feeds(spark, data_dir), read_table(spark, data_dir, TERRITORY_FEED))
+
+
+def regional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territories, population and area of each subregion, each region and the world."""
+    return destinations.regional_totals(_destinations(spark, data_dir))
+
+
+def language_currency_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages and currencies that at least a hundredth of all destinations have together."""
+    return destinations.language_currency_sets(_destinations(spark, data_dir))
+
+
+def shared_currency_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring territories and the periods in which both used the same currency."""
+    versions = territories.territory_versions(read_table(spark, data_dir, TERRITORY_FEED))
+    return territories.shared_currency_periods(loads.stage(versions), loads.stage(_destinations(spark, data_dir)))
+
+
 # Per-run questions on the typed table.
 
 def typed_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +255,11 @@ def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.response_health(_responses(spark, data_dir))
 
 
+def feed_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths and JSON types of the decoded elements, with how many elements have them."""
+    return shapes.feed_schema_report(resp.decode_feed_responses(_responses(spark, data_dir)))
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded elements lacking a required key, with the missing path."""
     return resp.check_required_fields(resp.decode_feed_responses(_responses(spark, data_dir)))
@@ -345,6 +414,16 @@ def destination_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_destinations(_warehouse(spark, data_dir), SAMPLE_PREFERENCES, k=10)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired warehouse rows to staging.country_data_repaired; return the table."""
+    return repair.repair_warehouse(_warehouse(spark, data_dir))
+
+
+def destination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All destinations by how many of a French-speaking traveller's preferences they meet."""
+    return recommend.destination_ranking(_warehouse(spark, data_dir))
+
+
 # Loads. They write before returning their report.
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +480,13 @@ def stream_current_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_feeds.read_current_territories(spark, f["target"])
 
 
+def stalled_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw responses into alerts for run feeds still incomplete after an hour."""
+    f = _stream_folders(spark, "stalled_runs")
+    alerts.stream_stalled_runs(stream_table(spark, data_dir, FEED_RESPONSES), f["target"], f["checkpoint"]).awaitTermination()
+    return alerts.read_alerts(spark, f["target"])
+
+
 def stream_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds: records, late records and the largest delay per run and feed."""
     f = _stream_folders(spark, "landing_lag")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Positions of a key's left rows that one task joins.
@@ -51,3 +51,22 @@ def split_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], righ
     rows = left.withColumn("_lpart", part)
     cond = null_safe_condition(rows, copies, list(zip(left_keys, right_keys))) & rows["_lpart"].eqNullSafe(copies["_rpart"])
     return rows.join(copies, cond, how).drop("_lpart", "_rpart")
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+               value: str) -> DataFrame:
+    """Add to every left row the ``value`` of the latest right row of its key that is not later; NULL if there is none.
+
+    Rows of equal key and time ask the same question, so it is answered once
+    per distinct pair: questions and right rows are ordered together, and each
+    question takes the last value before it. However many left rows a key has,
+    no task orders more than its distinct times. Among right rows of one time,
+    the largest value counts. Keys and times are matched when not NULL.
+    """
+    asked = left.select(*keys, F.col(left_time).alias("_time")).distinct()
+    known = right.select(*keys, F.col(right_time).alias("_time"), F.col(value).alias("_value")) \
+        .groupBy(*keys, "_time").agg(F.max("_value").alias("_value"))
+    so_far = Window.partitionBy(*keys).orderBy("_time", F.col("_asked")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = known.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True) \
+        .withColumn(value, F.last("_value", ignorenulls=True).over(so_far)).filter("_asked").drop("_asked", "_value")
+    return left.join(answers.withColumnRenamed("_time", left_time), [*keys, left_time], "left")

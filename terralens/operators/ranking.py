@@ -49,3 +49,23 @@ def top_values_per_group(df: DataFrame, keys: Sequence[str], value: str, order:
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a per-partition top-k."""
     return df.orderBy(*order).limit(k)
+
+
+def rank_all(df: DataFrame, value: str, name: str = "rank", ranges: int = 1000) -> DataFrame:
+    """Add to every row 1 plus the number of rows with a larger ``value``; NULL where the value is.
+
+    Values are cut into ranges of about equal size at approximate percentiles.
+    The ranges' sizes, summed from the top, say how many rows lie above each;
+    inside a range, distinct values are ranked by their counts.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    cuts = df.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10 * ranges)).scalar()
+    placed = counts.withColumn("_cuts", cuts).select(
+        "_value", "_rows", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_value"))).alias("_range"))
+    above = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = placed.groupBy("_range").agg(F.sum("_rows").alias("_size")) \
+        .select("_range", F.coalesce(F.sum("_size").over(above), F.lit(0)).alias("_above"))
+    larger = Window.partitionBy("_range").orderBy(F.desc("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = placed.withColumn("_larger", F.coalesce(F.sum("_rows").over(larger), F.lit(0))).join(F.broadcast(offsets), "_range") \
+        .select("_value", (F.col("_above") + F.col("_larger") + 1).alias(name))
+    return df.join(ranks, F.col(value) == F.col("_value"), "left").drop("_value")

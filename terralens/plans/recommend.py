@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terralens.functions.lists import split_list
@@ -97,6 +97,24 @@ def score_destinations(cd: DataFrame, prefs: Preferences) -> DataFrame:
     return scored
 
 
+def destination_ranking(cd: DataFrame, language: str = "French", region: str = "Europe", currency: str = "Euro",
+                        min_population: int = 100_000, max_population: int = 10_000_000, independent: bool = True) -> DataFrame:
+    """All destinations (common and official name) ranked by how many of five preferences their best record meets.
+
+    Equal scores share a rank. Destinations are counted per score, and the few
+    counts give the ranks, so no task sorts all destinations.
+    """
+    met = [F.array_contains(split_list("languages", ",", trim=True), language), F.col("region") == region,
+           F.col("currencyName") == currency, F.col("population").between(min_population, max_population),
+           F.col("independent") == independent]
+    points = sum((F.coalesce(m.cast("long"), F.lit(0)) for m in met), F.lit(0).cast("long"))
+    best = cd.groupBy("commonName", "officialName").agg(F.max(points).alias("score"))
+    better = Window.orderBy(F.desc("_score")).rowsBetween(Window.unboundedPreceding, -1)  # over six scores at most
+    ranks = best.groupBy(F.col("score").alias("_score")).agg(F.count("*").alias("n")).select(
+        "_score", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).alias("rank"))
+    return best.join(F.broadcast(ranks), F.col("score") == F.col("_score")).drop("_score")
+
+
 def recommend_destinations(cd: DataFrame, prefs: Preferences = Preferences(), k: int = 10) -> DataFrame:
     """The ``k`` best destinations: score, then population, then name."""
     scored = score_destinations(cd, prefs)
