@@ -8,12 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terralens.llm.blocks import mix, stretch_hashes, text_blocks, words_of
-from terralens.llm.staging import numbered_texts, without
+from terralens.llm.blocks import Words, mix, stretch_hashes, text_blocks, words_of
+from terralens.llm.staging import Shared, numbered_texts, without
 
 BITS = 64
 
@@ -28,7 +27,10 @@ class ItemIndex(NamedTuple):
 
 
 class Benchmark(NamedTuple):
-    """Items by length in words, all their shingle hashes (sorted), and the parameters they were indexed with."""
+    """Items by length in words, all their shingle hashes (sorted), and the parameters they were indexed with.
+
+    Items of fewer words than a shingle has are indexed apart, by their own number of words.
+    """
 
     by_length: dict[int, ItemIndex]
     known: np.ndarray
@@ -45,8 +47,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, shingle: int = 5, si
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``first_word`` and ``n_words`` of the most similar window (the first, if
     several tie) and its ``similarity``. Rows without an id are left out; null
-    and empty texts hold nothing, and an item of fewer words than ``shingle``
-    is never found. Items are compared with windows of exactly their number of
+    and empty texts hold nothing, and an item without words is never found. An
+    item of fewer words than ``shingle`` is one shingle, so it is found where
+    all its words follow each other. Items are compared with windows of exactly their number of
     words. A window's SimHash fingerprint must lie within ``radius`` bits of the
     item's; lookup tables of fingerprint blocks find all that do. The weighted
     similarity of the two sets of word shingles, each weighted by its number of
@@ -77,27 +80,31 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, simil
 
 
 def _indexes(items: DataFrame, shingle: int, similarity: float, radius: int, max_bytes: int, item_id_col: str,
-             text_col: str) -> list[Broadcast]:
+             text_col: str) -> list[Shared]:
     """Broadcast indexes that together hold all items; each is read from its own slice of the table."""
     texts = numbered_texts(items, item_id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-size // max_bytes) or 1
-    context = items.sparkSession.sparkContext
     out = []
     for part in range(slices):
         rows = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == part).toArrow()
-        out.append(context.broadcast(build_index(rows, shingle, similarity, radius)))
+        out.append(Shared(items.sparkSession, build_index(rows, shingle, similarity, radius)))
     return out
 
 
-def build_index(items: pa.Table, shingle: int, similarity: float, radius: int) -> Benchmark:
-    """Index items given as ``doc_id`` and ``text``."""
+def build_index(items: pa.Table, shingle: int, similarity: float, radius: int) -> list[Benchmark]:
+    """Index items given as ``doc_id`` and ``text``: those that have a whole shingle, then shorter ones by length."""
+    kinds = [_build(items, size, size if size < shingle else 1 << 62, similarity, radius) for size in range(shingle, 0, -1)]
+    return [kinds[0], *(kind for kind in kinds[1:] if kind.by_length)]
+
+
+def _build(items: pa.Table, shingle: int, longest: int, similarity: float, radius: int) -> Benchmark:
     by_length, known = {}, [np.zeros(0, np.uint64)]
     for block in text_blocks(items.combine_chunks().to_batches()):
         words = words_of(block)
         grams = _shingles(words.hashes, shingle)
         for item, a, b in zip(block.rows.column("doc_id").to_pylist(), words.offsets, words.offsets[1:]):
-            if b - a < shingle:
+            if not shingle <= b - a <= longest:
                 continue
             own = grams[a:b - shingle + 1]
             known.append(own)
@@ -186,29 +193,36 @@ def _best_windows(shingles: np.ndarray, hits: np.ndarray, benchmark: Benchmark)
     return best
 
 
-def _search(batches: Iterator[pa.RecordBatch], benchmark: Benchmark, column: str) -> Iterator[tuple]:
+def _search(batches: Iterator[pa.RecordBatch], benchmarks: list[Benchmark], column: str) -> Iterator[tuple]:
     """Each block with what its documents hold, by row."""
     # Most words belong to no benchmark shingle; a bit table rules them out before the sorted search.
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(benchmark.known >> np.uint64(44)).astype(np.int64)] = True
-    least = min((2 * (n - benchmark.shingle + 1) * benchmark.similarity / (1 + benchmark.similarity)
-                 for n in benchmark.by_length), default=np.inf)
+    tables = [np.zeros(1 << 20, bool) for _ in benchmarks]
+    for maybe, benchmark in zip(tables, benchmarks):
+        maybe[(benchmark.known >> np.uint64(44)).astype(np.int64)] = True
     for block in text_blocks(batches, column):
-        words = words_of(block)
-        shingles = _shingles(words.hashes, benchmark.shingle)
-        hits = maybe[(shingles >> np.uint64(44)).astype(np.int64)]
-        some = np.flatnonzero(hits)
-        hits[some] = np.isin(shingles[some], benchmark.known)
-        sums = np.concatenate([[0], np.cumsum(hits)])
-        found = {}
-        for row in np.flatnonzero(sums[words.offsets[1:]] - sums[words.offsets[:-1]] >= min(least, 1e18) - 1e-9):
-            a, b = words.offsets[row], words.offsets[row + 1] - benchmark.shingle + 1
-            if b > a and (best := _best_windows(shingles[a:b], hits[a:b], benchmark)):
-                found[int(row)] = best
+        words, found = words_of(block), {}
+        for maybe, benchmark in zip(tables, benchmarks):
+            for row, best in _held_items(words, benchmark, maybe):
+                found.setdefault(row, {}).update(best)
         yield block, found
 
 
-def _matches(index: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _held_items(words: Words, benchmark: Benchmark, maybe: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """Rows that hold items of ``benchmark``, with the best window of each."""
+    least = min((2 * (n - benchmark.shingle + 1) * benchmark.similarity / (1 + benchmark.similarity)
+                 for n in benchmark.by_length), default=1e18)
+    shingles = _shingles(words.hashes, benchmark.shingle)
+    hits = maybe[(shingles >> np.uint64(44)).astype(np.int64)]
+    some = np.flatnonzero(hits)
+    hits[some] = np.isin(shingles[some], benchmark.known)
+    sums = np.concatenate([[0], np.cumsum(hits)])
+    for row in np.flatnonzero(sums[words.offsets[1:]] - sums[words.offsets[:-1]] >= least - 1e-9).tolist():
+        a, b = words.offsets[row], words.offsets[row + 1] - benchmark.shingle + 1
+        if b > a and (best := _best_windows(shingles[a:b], hits[a:b], benchmark)):
+            yield row, best
+
+
+def _matches(index: Shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for block, found in _search(batches, index.value, "text"):
             ids = block.rows.column("doc_id")
@@ -222,7 +236,7 @@ def _matches(index: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def _clean(index: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _clean(index: Shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for block, found in _search(batches, index.value, "__searched"):
             yield block.rows.take(pa.array([i for i in range(block.rows.num_rows) if i not in found], pa.int64()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralens.llm.graph import connected_components
-from terralens.llm.staging import staged
+from terralens.llm.staging import Shared, staged
 
 # Members of a bucket that one task compares with each other or with as many more.
 BLOCK = 1024
@@ -39,7 +39,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall:
     included) and ``kept`` (whether it is that smallest id). Vectors that are
     null, empty, zero or hold a null or non-finite component link with nothing;
     neither do vectors of different lengths. Rows without an id are left out.
-    Ids must be unique.
+    Repeated rows of an id count once and come back as often as they occur; if
+    an id has several vectors, the links of all of them count for each.
 
     Equal vectors are compared once. A vector's code is the signs of its random
     rotations. Vectors meet in a bucket if a stretch of their codes agrees;
@@ -58,12 +59,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, recall:
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("v"))
     usable = F.size("v").cast("boolean") & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) \
         & F.exists("v", lambda x: x != 0)
-    keyed = rows.select("vec_id", F.when(usable, F.xxhash64("v")).alias("h1"),
-                        F.when(usable, F.xxhash64(F.lit(1), "v")).alias("h2"))
-    classes = keyed.filter("h1 IS NOT NULL").groupBy("h1", "h2").agg(F.min("vec_id").alias("first_id"),
-                                                                    F.count("*").alias("copies"))
+    rows = rows.withColumns({"h1": F.when(usable, F.xxhash64("v")), "h2": F.when(usable, F.xxhash64(F.lit(1), "v"))})
+    keyed = rows.drop("v")
+    classes = keyed.filter("h1 IS NOT NULL").distinct().groupBy("h1", "h2").agg(F.min("vec_id").alias("first_id"),
+                                                                               F.count("*").alias("copies"))
     classes = staged(classes, "vector-classes")
-    unique = staged(rows.join(classes.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id"), "unique-vectors")
+    first = classes.withColumnRenamed("first_id", "vec_id")
+    unique = staged(rows.join(first, ["vec_id", "h1", "h2"]).dropDuplicates(["vec_id", "h1", "h2"]).drop("h1", "h2"),
+                    "unique-vectors")
     found = [_linked(unique.filter(F.size("v") == r["dim"]), r["dim"], r["n"], min_cosine, recall)
              for r in unique.groupBy(F.size("v").alias("dim")).agg(F.count("*").alias("n")).orderBy("dim").collect()]
     named = classes.select("h1", "h2", "first_id", "copies")
@@ -126,7 +129,7 @@ def estimates(bits: np.ndarray, factors: np.ndarray, others: np.ndarray, coder:
 
 def _linked(unique: DataFrame, dim: int, n: int, min_cosine: float, recall: float | None) -> DataFrame:
     """For each vector and bucket: ``links`` found there and ``root``, the smallest id connected there."""
-    coder = unique.sparkSession.sparkContext.broadcast(make_coder(dim, n, min_cosine, recall))
+    coder = Shared(unique.sparkSession, make_coder(dim, n, min_cosine, recall))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

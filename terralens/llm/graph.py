@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _signature(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.sum("lo")).first())
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

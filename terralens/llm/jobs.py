@@ -25,7 +25,7 @@ from terralens.llm import (
     tokenfiles,
     warc,
 )
-from terralens.llm.staging import staging_path
+from terralens.llm.staging import staged, staging_path
 from terralens.sources.tables import read_table
 
 
@@ -111,15 +111,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives in the shared folder, and list their records from the archives' headers."""
+    """Write all pages to web archives in the shared folder, read them back, and describe every page's payload.
+
+    Length and digest are those of the payloads as read; a revisit has those of
+    the response it refers to.
+    """
     pages = read_table(spark, data_dir, "pages")
     path = staging_path(pages, "archives")
     warc.write_pages(pages, path)
-    records = warc.read_archives(spark, path, payload=False)
-    return records.select(
-        _page_id("record_id").alias("page_id"), "payload_bytes",
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-        _page_id("refers_to").alias("refers_to"))
+    payload = F.struct(F.octet_length("payload").cast("long").alias("payload_bytes"),
+                       warc.payload_digest(F.col("payload")).alias("payload_digest"))
+    records = staged(warc.read_archives(spark, path).select(
+        _page_id("record_id").alias("page_id"), F.when(F.col("payload").isNotNull(), payload).alias("payload"), "record_type",
+        _page_id("refers_to").alias("refers_to")), "archive-records")
+    responses, revisits = (records.filter(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = responses.groupBy(F.col("page_id").alias("refers_to")).agg(F.max("payload").alias("payload"))
+    described = responses.unionByName(revisits.drop("payload").join(originals, "refers_to", "left"))
+    return described.select("page_id", "payload.*", "record_type", "refers_to")
 
 
 def _page_id(header: str) -> Column:

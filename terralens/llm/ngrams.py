@@ -7,12 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralens.llm.blocks import Block, mix, text_blocks, words_of
-from terralens.llm.staging import numbered_texts, staged
+from terralens.llm.staging import Shared, numbered_texts, staged
 
 # Probes for each stored level, and filter bits for each: together they leave one false level in about 16.
 PROBES = 4
@@ -71,9 +70,10 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
 
     ``score`` reads all counts from a log-frequency Bloom filter. A token after
     another has probability w * c(pair) / c(first) + (1 - w) * p(token), where w
-    is ``pair_weight`` and p the smoothed single-token probability. All single
-    tokens and all pairs are stored, so the filter grows with the corpus. Workers hold at most ``max_filter_bytes`` of it at a time: a larger
-    filter is sent in slices, and each pass over the texts notes the levels that
+    is ``pair_weight`` and p the smoothed single-token probability; after a
+    token that training lacks, w is 0. All single tokens and all pairs are
+    stored, so the filter grows with the corpus. Workers hold at most
+    ``max_filter_bytes`` of it at a time: a larger filter is sent in slices, and each pass over the texts notes the levels that
     its slice knows. The scores do not depend on the number of slices.
     """
     counts = staged(_counts(numbered_texts(training, id_col, text_col)), "ngram-counts")
@@ -82,7 +82,7 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
     known, known_counts, rarest = _frequent(single, max_frequent)
     rows = numbered_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     for part in count_filters(counts, base, max_filter_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(Model(part, known, known_counts, tokens, types))
+        shared = Shared(docs.sparkSession, Model(part, known, known_counts, tokens, types))
         if part.end < part.segments:
             rows = staged(rows.mapInArrow(_note_levels(shared), "doc_id long, text string, row long, levels binary"),
                           "ngram-levels")
@@ -245,7 +245,7 @@ def _known_levels(table: CountFilter, block: Block, tokens: np.ndarray, offsets:
     return levels
 
 
-def _note_levels(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _note_levels(shared: Shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add to each document the levels that one slice of the filter knows: two bytes a token."""
 
     def run(batches):
@@ -259,7 +259,7 @@ def _note_levels(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
-def _scores(shared: Broadcast, pair_weight: float,
+def _scores(shared: Shared, pair_weight: float,
             smoothing: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         model = shared.value
@@ -273,8 +273,9 @@ def _scores(shared: Broadcast, pair_weight: float,
             before = np.empty_like(held)
             before[1:] = held[:-1]
             before[offsets[:-1]] = held[offsets[1:] - 1]
-            score = np.log10(pair_weight * np.minimum(together, before) / np.maximum(before, 1)
-                             + (1 - pair_weight) * (held + smoothing) / total)
+            weight = np.where(before > 0, pair_weight, 0)
+            score = np.log10(weight * np.minimum(together, before) / np.maximum(before, 1)
+                             + (1 - weight) * (held + smoothing) / total)
 
             kinds, which = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(model.frequent, kinds), max(0, len(model.frequent) - 1))

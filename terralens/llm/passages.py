@@ -6,17 +6,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralens.llm.blocks import Block, Words, mix, stretch_hashes, text_blocks, words_of
 from terralens.llm.ngrams import count_filters, stored_levels
-from terralens.llm.staging import extended, numbered_texts, staged, without
+from terralens.llm.staging import Shared, extended, numbered_texts, staged, without
 
 # Anchors are stored at two levels of the filter, which lets one other anchor in about 250 pass.
 LEVELS = 2
 
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25, max_filter_bytes: int = 64 << 20,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut passages of ``min_words`` or more words that an earlier text holds; one row per document that loses text.
@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, max_filter_by
     anchors = staged(anchors.filter("n > 1").select("hash", F.lit(LEVELS).alias("n")), "repeated-anchors")
     stretches = None
     for part in count_filters(anchors, 2.0, max_filter_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(part)
+        shared = Shared(docs.sparkSession, part)
         found = staged(texts.mapInArrow(_stretch_rows(shared, min_words),
                                         "hash long, doc_id long, place int, words int, again boolean"), "stretches")
         stretches = found if stretches is None else stretches.union(found)
@@ -97,7 +97,7 @@ def _anchor_rows(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _stretch_rows(shared: Broadcast, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _stretch_rows(shared: Shared, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stretches whose anchor may repeat and short lines that may: whether the document has them before, too."""
 
     def run(batches):

@@ -106,6 +106,29 @@ def encode_samples(docs: DataFrame, model_path: str, alpha: float = 1.0, seed: i
                            extended(kept.schema, "piece_ids array<int>, lossless boolean"))
 
 
+def decode_pieces(rows: DataFrame, model_path: str, pieces_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
+    """Add the text that each row's pieces spell, replacing a column of that name.
+
+    Undoes ``encode_samples`` for any segmentation: the pieces' bytes are joined
+    and the space put before the text is taken off. Null pieces give a null
+    text, no pieces an empty one; ids outside the vocabulary end the job, and
+    bytes that are not UTF-8 come out as replacement characters.
+    """
+    with open(model_path, "rb") as file:
+        model = rows.sparkSession.sparkContext.broadcast(file.read())
+    kept = rows.select(*without(rows, text_col))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(model.value, 1.0)
+        for batch in batches:
+            lists = batch.column("__pieces")
+            spelled = [None if p is None else decode(np.array(p, np.int64), vocabulary).tobytes()[1:].decode(errors="replace")
+                       for p in lists.to_pylist()]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(spelled, pa.string())], names=[*batch.schema.names[:-1], text_col])
+
+    return kept.select("*", rows[pieces_col].alias("__pieces")).mapInArrow(run, extended(kept.schema, f"`{text_col}` string"))
+
+
 def decode(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The UTF-8 bytes that pieces spell, the space before each text included."""
     sizes = vocabulary.sizes[pieces]

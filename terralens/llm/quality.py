@@ -57,11 +57,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_li
     """Train the line model on documents labelled 1 (good) or 0.
 
     A document's label stands for each of its lines. Training uses the
-    ``max_docs`` labelled documents with the smallest hash of their id, or fewer
-    once they have ``max_lines`` lines together, so the driver holds a bounded
-    number of small feature rows. Documents of any length take part; very long
-    ones are trained on as several chains. Null labels are ignored. With no
-    labelled document every score is 0.5.
+    ``max_docs`` labelled documents with the smallest hash of their id, and of
+    their lines the first ``max_lines`` in that order, so the driver holds a
+    bounded number of small feature rows. Documents of any length take part;
+    very long ones are trained on as several chains. Null labels are ignored.
+    With no labelled document every score is 0.5.
     """
     sample = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("__id"),
                                                                F.col(label_col).cast("int").alias("label"))
@@ -69,13 +69,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_li
     texts = docs.select(F.col(id_col).alias("__id"), F.coalesce(text_col, F.lit("")).alias("__scored_text"))
     labelled = texts.join(F.broadcast(sample), "__id")
     sizes = labelled.groupBy("place").agg(F.sum(F.regexp_count("__scored_text", F.lit("\n")) + 1).alias("lines"))
-    total, last = 0, None
+    total, last, left = 0, None, 0
     for row in sizes.orderBy("place").collect():
         if total >= max_lines:
             break
-        total, last = total + row["lines"], row["place"]
-    rows = labelled.filter(F.col("place") <= F.lit(last).cast("long")).select("label", "__scored_text", "__id") \
-        .mapInArrow(_training_rows, "id long, label int, lines binary").orderBy("id", "lines").collect()
+        total, last, left = total + row["lines"], row["place"], max_lines - total
+    chosen = labelled.filter(F.col("place") <= F.lit(last).cast("long")).select("label", "__scored_text", "__id", "place")
+    rows = chosen.mapInArrow(_training_rows, "id long, place long, start long, label int, lines binary") \
+        .filter((F.col("place") < F.lit(last).cast("long")) | (F.col("start") < left)).orderBy("id", "lines").collect()
     docs_lines = [np.frombuffer(r["lines"], np.float32).reshape(-1, N_FEATURES).astype(np.float64) for r in rows]
     return _train(docs_lines, np.array([r["label"] for r in rows]))
 
@@ -181,6 +182,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         chains = [(i, at, min(at + CHAIN, b)) for i, (a, b) in enumerate(zip(firsts, firsts[1:])) for at in range(a, b, CHAIN)]
         owner = pa.array([i for i, _, _ in chains], pa.int64())
         yield pa.record_batch({"id": block.rows.column("__id").take(owner).cast(pa.int64()),
+                               "place": block.rows.column("place").take(owner),
+                               "start": pa.array([at - firsts[i] for i, at, _ in chains], pa.int64()),
                                "label": block.rows.column("label").take(owner),
                                "lines": pa.array([lines[a:b].astype(np.float32).tobytes() for _, a, b in chains],
                                                  pa.binary())})

@@ -28,7 +28,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, carry
     bytes plus ``overhead``; a null text has none and is grouped with the empty
     text. Returns the columns named in ``carry`` (the text itself is better
     joined later) plus ``size``, ``shard`` and ``slot``, a gapless number from 0
-    within the shard. Nulls in carried columns do no harm.
+    within the shard. Carried columns of these names are replaced, and nulls in
+    carried columns do no harm.
 
     Karmarkar-Karp differencing runs on chunks of groups: the two partial
     partitions with the largest spread are combined in opposite order until one
@@ -37,7 +38,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, carry
     """
     digest = [F.xxhash64(F.coalesce(text_col, F.lit(""))), F.xxhash64(F.lit(1), F.coalesce(text_col, F.lit("")))]
     size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + overhead).cast("long")
-    rows = docs.select(*(docs[f"`{c}`"] for c in carry), size.alias("size"), digest[0].alias("__h1"),
+    carried = [docs[f"`{c}`"] for c in carry if c.lower() not in ("size", "shard", "slot")]
+    rows = docs.select(*carried, size.alias("size"), digest[0].alias("__h1"),
                        digest[1].alias("__h2"))
     groups = rows.groupBy("__h1", "__h2").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     placed = staged(groups.mapInArrow(_difference(shards), "__h1 long, __h2 long, bytes long, n long, chunk long, "

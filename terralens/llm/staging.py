@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from terralens.session import checkpoint_root
 
@@ -27,11 +30,35 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Shared:
+    """A value that every worker gets once, together with the code of its class.
+
+    Spark's own broadcast names the class only, which workers without this
+    package could not find.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._sent = spark.sparkContext.broadcast([cloudpickle.dumps(value), None])
+
+    @property
+    def value(self) -> Any:
+        held = self._sent.value
+        if held[0] is not None:
+            held[:] = [None, pickle.loads(held[0])]
+        return held[1]
+
+    def unpersist(self) -> None:
+        self._sent.unpersist()
+
+
 def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns that text operators read: ``doc_id`` and ``text``.
 
-    A null text counts as empty. Rows without an id are left out.
+    A null text counts as empty. Rows without an id are left out. Ids must be
+    whole numbers: order decides which of two equal texts is the first.
     """
+    if not isinstance(docs.select(id_col).schema[0].dataType, IntegralType):
+        raise TypeError(f"column {id_col!r} must hold whole numbers; number the rows and keep the old ids beside them")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
 

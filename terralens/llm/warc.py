@@ -24,7 +24,7 @@ HEADER_COLUMNS = {
     "payload_digest": "warc-payload-digest",
     "refers_to": "warc-refers-to",
 }
-SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", payload_bytes long, payload string"
+SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", payload_bytes long, payload binary"
 RECORD_END = "\r\n\r\n"
 ID_PREFIX = "<urn:page:"
 
@@ -228,6 +228,6 @@ def _headers(lines: _Lines) -> dict[str, str]:
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * (len(HEADER_COLUMNS) + 2)
-    text = pa.array([None if b is None else b.decode(errors="replace") for b in columns[-1]], pa.string())
+    payloads = pa.array(columns[-1], pa.binary())
     return pa.record_batch([*(pa.array(c, pa.string()) for c in columns[:-2]), pa.array(columns[-2], pa.int64()),
-                            text], names=[*HEADER_COLUMNS, "payload_bytes", "payload"])
+                            payloads], names=[*HEADER_COLUMNS, "payload_bytes", "payload"])

@@ -165,8 +165,9 @@ def test_a_passage_repeated_inside_one_document_stays_once(spark):
 
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(7)
-    items = [(i, sentence(rng, rng.randint(8, 40))) for i in range(12)] + [(50, "too short"), (51, None), (52, items_text())]
-    rows = []
+    items = [(i, sentence(rng, rng.randint(8, 40))) for i in range(12)] + [(50, "too short"), (51, None), (52, items_text()),
+                                                                              (53, "W7"), (54, " \n"), (55, "v1 v2 v3 v4")]
+    rows = [(98, "some TOO short text"), (99, "v0 v1 v2 V3\nv4 v5 too"), (97, "v1 v2 v3 v5 v4")]
     for i in range(60):
         item = rng.choice(items[:12])[1].split()
         if i % 3 == 0:
@@ -175,7 +176,7 @@ def test_benchmark_items_match_brute_force(spark):
     rows += [(100 + i, t) for i, t in enumerate(ODD_TEXTS)]
 
     def grams(words):
-        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
 
     want = {}
     for i, text in rows:
@@ -183,7 +184,7 @@ def test_benchmark_items_match_brute_force(spark):
         for item, own in items:
             own = (own or "").lower().split()
             best = max(((grams(words[at:at + len(own)]), -at) for at in range(len(words) - len(own) + 1)),
-                       key=lambda g: ((g[0] & grams(own)).total(), g[1]), default=(Counter(), 0)) if len(own) > 4 else None
+                       key=lambda g: ((g[0] & grams(own)).total(), g[1]), default=(Counter(), 0)) if own else None
             if best and (best[0] & grams(own)).total() / max(1, (best[0] | grams(own)).total()) >= 0.8:
                 want[i, item] = -best[1]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -264,6 +265,27 @@ def test_pairs_seen_once_in_training_raise_the_score(spark):
     assert got[1]["score"] < 2 * got[0]["score"]
 
 
+def test_scores_multiply_next_token_probabilities_that_add_up_to_one(spark):
+    # Counts up to three are stored exactly.
+    training = [[WORDS[i], WORDS[(i * 7) % 20], WORDS[i % 3 + 30]] for i in range(3)]
+    tokens = Counter(w for words in training for w in [*words, "</s>"])
+    pairs = Counter(p for words in training for p in zip(["</s>", *words], [*words, "</s>"]))
+    total = sum(tokens.values())
+
+    def probability(before, token):
+        alone = (tokens[token] + 0.1) / (total + 0.1 * (len(tokens) + 1))
+        return 0.3 * pairs[before, token] / tokens[before] + 0.7 * alone if tokens[before] else alone
+
+    for before in [*tokens, "unheard"]:
+        assert abs(sum(probability(before, t) for t in [*tokens, "any other"]) - 1) < 1e-9
+    texts = [" ".join(words) for words in training] + ["unheard w0 w0 unheard unheard w30", "w30 w0", "", "unheard"]
+    got = ngrams.score_texts(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(texts[:3])))).collect()
+    for r in got:
+        words = texts[r["doc_id"]].split()
+        want = sum(np.log10(probability(*p)) for p in zip(["</s>", *words], [*words, "</s>"]))
+        assert abs(r["score"] - want) < 1e-6, words
+
+
 def test_stored_counts_are_near_the_real_ones(spark):
     n = (np.arange(1, 4001) ** 2 % 977 + 1).astype(np.int64)
     hashes = ngrams.mix(np.arange(4000, dtype=np.uint64))

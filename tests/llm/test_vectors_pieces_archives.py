@@ -62,10 +62,19 @@ def test_cosine_estimates_are_unbiased_and_bounded():
     assert abs(off.mean()) < 1e-3 and (np.abs(guess - units @ units.T) <= error[:, None])[~np.eye(400, dtype=bool)].all()
 
 
+def test_repeated_rows_of_a_vector_count_once(spark):
+    top = 2 ** 62
+    near = [(top + i, [1.0, i / 100]) for i in range(12)] + [(3, [0.0, 1.0])]
+    frame = spark.createDataFrame(near + near[:1] * 25, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in embeddings.near_duplicate_vectors(frame).collect()]
+    assert Counter(got) == Counter({**{(i, 11, top, i == top): 1 for i, _ in near[:-1]}, (top, 11, top, True): 26, (3, 0, 3, True): 1})
+
+
 def test_components_of_chains_hubs_and_self_links(spark):
-    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59), (60, 59)]
+    far = 2 ** 62
+    links = [(far + i, far + i + 1) for i in range(20)] + [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59), (60, 59)]
     got = {r["id"]: r["component_id"] for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 61)}
+    assert got == {far + i: far for i in range(21)} | {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 61)}
 
 
 def test_sampled_pieces_decode_to_the_text_and_follow_the_seed(spark):
@@ -77,6 +86,9 @@ def test_sampled_pieces_decode_to_the_text_and_follow_the_seed(spark):
         assert (r["lossless"], r["piece_ids"] is None) == ((None, True) if r["text"] is None else (True, False))
         if r["text"] and "▁" not in r["text"]:
             assert model.decode(r["piece_ids"]) == r["text"]
+    back = pieces.decode_pieces(spark.createDataFrame(got[0], "doc_id long, text string, piece_ids array<int>, lossless boolean")
+                                .withColumnRenamed("text", "was"), MODEL).collect()
+    assert len(back) == len(TEXTS) and all(r["text"] == r["was"] for r in back)
     again = pieces.encode_samples(docs, MODEL, alpha=0.3, seed=6).filter("doc_id = 4").first()
     assert again["piece_ids"] != next(r for r in got[0] if r["doc_id"] == 4)["piece_ids"]
     assert pieces.encode_samples(docs.limit(0), MODEL).count() == 0
@@ -123,7 +135,7 @@ def test_archives_return_what_was_written(spark):
         assert r["payload_digest"] == f"sha1:{digest}" and r["payload_bytes"] == len(body.encode())
         original = first[body] == i
         assert r["record_type"] == ("response" if original else "revisit")
-        assert r["payload"] == (body if original else None)
+        assert r["payload"] == (body.encode() if original else None)
         assert r["refers_to"] == (None if original else f"{warc.ID_PREFIX}{first[body]}>")
     light = warc.read_archives(spark, f"file://{folder}/all", payload=False)
     assert {r["payload"] for r in light.collect()} == {None}
