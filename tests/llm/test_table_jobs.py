@@ -106,6 +106,16 @@ def test_pipeline_stages_keep_their_promises(spark, folder):
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "quality classifier"
 
 
+def test_source_report_accounts_for_every_document(spark, folder):
+    path, texts = folder
+    rows = sorted(corpus_pipeline.corpus_source_report(spark, path).collect(), key=lambda r: r["stage_no"])
+    assert [r["stage"] for r in rows] == [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert rows[0]["kept"] + rows[0]["lost"] == len(texts) and rows[0]["lost"] >= 30
+    assert rows[0]["kept_chars"] + rows[0]["lost_chars"] == sum(map(len, texts.values()))
+    assert all(b["kept"] + b["lost"] == a["kept"] for a, b in zip(rows, rows[1:]))
+    assert rows[1]["lost"] == 0 and rows[3]["lost"] == 1
+
+
 def test_ids_must_be_whole_numbers(spark):
     with pytest.raises(TypeError, match="whole numbers"):
         numbered_texts(spark.createDataFrame([("a-1", "x")], "doc_id string, text string"), "doc_id", "text")
