@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from terralens.plans import (
+    alternatives,
     build,
     destinations,
     loads,
@@ -182,6 +183,11 @@ def regional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return destinations.regional_totals(_destinations(spark, data_dir))
 
 
+def similar_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every destination, the five most like it by language, region, currency and population."""
+    return alternatives.similar_destinations(loads.stage(_destinations(spark, data_dir)))
+
+
 def language_currency_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages and currencies that at least a hundredth of all destinations have together."""
     return destinations.language_currency_sets(_destinations(spark, data_dir))
