@@ -92,7 +92,7 @@ def test_current_territories_survive_restart(spark):
     folder = os.path.join(work, "in")
     for upto in (1, 3):
         _staged(files, folder, upto)
-        sf.stream_current_territories(_stream(spark, folder, files[0]), f"{work}/landed", f"{work}/target",
+        sf.stream_current_territories(_stream(spark, folder, files[0]), f"{work}/target",
                                       f"{work}/ck").awaitTermination()
     got = Counter(spark_rows(sf.read_current_territories(spark, f"{work}/target")))
     assert got == _expected("stream_current_territories")
