@@ -7,10 +7,14 @@ row needs are skipped over, not decoded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gzip
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import chain, count, islice
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
@@ -25,13 +29,13 @@ HEADER_COLUMNS = {
     "refers_to": "warc-refers-to",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", payload_bytes long, payload binary"
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
 ID_PREFIX = "<urn:page:"
 
 
 def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
                 max_records: int = 20_000) -> None:
-    """Write one record per page to new gzip-compressed archive files under ``path``.
+    """Write one record per page to archive files in the new folder ``path``, each record compressed on its own.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty
     payload, a null url leaves its header out, and line breaks in a url are
@@ -52,8 +56,37 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: s
     revisits = narrow.join(originals, "digest").filter("page_id <> original")
     decided = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
     decided = decided.withColumn("original", F.when(F.octet_length("html") >= min_revisit_bytes, F.col("original")))
-    decided.select(_record(date).alias("value")).write.option("lineSep", RECORD_END) \
-        .option("maxRecordsPerFile", max_records).option("compression", "gzip").text(path)
+    store, root = fs.FileSystem.from_uri(path)
+    if store.get_file_info(root).type != fs.FileType.NotFound:
+        raise FileExistsError(path)
+    store.create_dir(root)
+    decided.select(_record(date).cast("binary").alias("record")).mapInArrow(_write(path, max_records), "records long") \
+        .write.format("noop").mode("overwrite").save()
+
+
+def _write(path: str, max_records: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write a task's records, each as a gzip member, to files named by the task's place in the job.
+
+    A file gets its name when it is complete, so a task that is repeated
+    replaces the files of the one that was lost.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(path)
+        records = (record.as_buffer() for batch in batches for record in batch.column("record"))
+        for number in count():
+            first = next(records, None)
+            if first is None:
+                return
+            unfinished, written = f"{root}/_{uuid.uuid4().hex}", 0
+            with store.open_output_stream(unfinished) as stream:
+                for record in chain([first], islice(records, max_records - 1)):
+                    stream.write(gzip.compress(record.to_pybytes() + RECORD_END, 6, mtime=0))
+                    written += 1
+            store.move(unfinished, f"{root}/pages-{TaskContext.get().partitionId():05}-{number:05}.warc.gz")
+            yield pa.record_batch({"records": [written]})
+
+    return run
 
 
 def payload_digest(text: Column) -> Column:

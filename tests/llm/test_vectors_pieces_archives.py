@@ -4,9 +4,11 @@ import base64
 import hashlib
 import os
 import tempfile
+import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from terralens.llm import embeddings, graph, pieces, warc
@@ -124,6 +126,14 @@ def test_archives_return_what_was_written(spark):
     frame = spark.createDataFrame(pages + [(None, "u", "lost")], "page_id long, url string, html string")
     warc.write_pages(frame, f"file://{folder}/all")
     rows = warc.read_archives(spark, f"file://{folder}/all").collect()
+    files = sorted(os.listdir(f"{folder}/all"))
+    assert files and all(f.endswith(".warc.gz") for f in files)
+    with open(f"{folder}/all/{files[0]}", "rb") as file:  # the first member holds one whole record
+        one = zlib.decompressobj(31)
+        record = one.decompress(file.read())
+    assert record.startswith(b"WARC/1.1") and record.endswith(b"\r\n\r\n") and one.eof
+    with pytest.raises(FileExistsError):
+        warc.write_pages(frame, f"file://{folder}/all")
     first = {}
     for i, _, h in sorted(pages):
         first.setdefault(h or "", i)
