@@ -28,8 +28,8 @@ COUNTED_TOGETHER = 1 << 21
 class CountFilter(NamedTuple):
     """Quantised counts: an n-gram counted c times is stored at levels 1 to ``1 + floor(log(c) / log(base))``.
 
-    ``bits`` is one slice of the filter, from segment ``first`` on; the whole
-    filter has ``segments``.
+    ``bits`` is one slice of the filter, from segment ``first`` on (none, if it
+    is looked up elsewhere); the whole filter has ``segments``.
     """
 
     bits: np.ndarray
@@ -45,7 +45,7 @@ class CountFilter(NamedTuple):
 
 
 class Model(NamedTuple):
-    """What workers need to score: a slice of the filter, the frequent tokens' exact counts, and corpus totals."""
+    """What workers need to score: the filter, the frequent tokens' exact counts, and corpus totals."""
 
     filter: CountFilter
     frequent: np.ndarray
@@ -72,26 +72,26 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
     another has probability w * c(pair) / c(first) + (1 - w) * p(token), where w
     is ``pair_weight`` and p the smoothed single-token probability; after a
     token that training lacks, w is 0. All single tokens and all pairs are
-    stored, so the filter grows with the corpus. Workers hold at most
-    ``max_filter_bytes`` of it at a time: a larger filter is sent in slices, and each pass over the texts notes the levels that
-    its slice knows. The scores do not depend on the number of slices.
+    stored, so the filter grows with the corpus. A filter of at most
+    ``max_filter_bytes`` is sent to the workers. A larger one stays where it was
+    filled, in slices of that size, and the texts' distinct n-grams are sent to
+    it instead. Either way the texts are read once, and the scores are the same.
     """
     counts = staged(_counts(numbered_texts(training, id_col, text_col)), "ngram-counts")
     single = counts.filter("size = 1")
     tokens, types = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known, known_counts, rarest = _frequent(single, max_frequent)
     rows = numbered_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    for part in count_filters(counts, base, max_filter_bytes):
-        shared = Shared(docs.sparkSession, Model(part, known, known_counts, tokens, types))
-        if part.end < part.segments:
-            rows = staged(rows.mapInArrow(_note_levels(shared), "doc_id long, text string, row long, levels binary"),
-                          "ngram-levels")
-        else:
-            rows = staged(rows.mapInArrow(_scores(shared, pair_weight, smoothing),
-                                          "doc_id long, row long, n_tokens long, n_known long, base_score double, "
-                                          "score double, rare array<struct<hash:long,times:int>>"), "scores")
-        shared.unpersist()
-    scored = rows
+    table = _layout(counts, base)
+    if table.segments * SEGMENT_BITS <= max_filter_bytes * 8:
+        table = _gathered(counts, table, 0, table.segments)
+    else:
+        rows = _with_levels(rows, counts, table, max(1, max_filter_bytes * 8 // SEGMENT_BITS))
+    shared = Shared(docs.sparkSession, Model(table, known, known_counts, tokens, types))
+    scored = staged(rows.mapInArrow(_scores(shared, pair_weight, smoothing),
+                                    "doc_id long, row long, n_tokens long, n_known long, base_score double, "
+                                    "score double, rare array<struct<hash:long,times:int>>"), "scores")
+    shared.unpersist()
     unseen = tokens + smoothing * (types + 1)
     rare = scored.select("row", F.explode("rare").alias("t")).select("row", "t.hash", "t.times")
     rare = rare.join(single.filter(F.col("n") < rarest).select("hash", "n"), "hash", "left")
@@ -166,23 +166,38 @@ def _frequent(single: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int
     return hashes[order], n[order], rarest
 
 
+def _layout(counts: DataFrame, base: float) -> CountFilter:
+    """The filter for these counts, still without any bits."""
+    level = _levels(F.col("n"), base)
+    entries, levels = counts.agg(F.coalesce(F.sum(level.cast("long")), F.lit(0)), F.coalesce(F.max(level), F.lit(0))).first()
+    return CountFilter(np.zeros(0, np.uint8), base, levels, 0, int(entries * BITS_PER_ENTRY) // SEGMENT_BITS + 1)
+
+
+def _filled(counts: DataFrame, table: CountFilter, first: int, end: int) -> DataFrame:
+    """The bits of the segments from ``first`` to before ``end`` that hold anything, each filled by one task."""
+    rows = counts.select("hash", _levels(F.col("n"), table.base).alias("level"),
+                         F.pmod("hash", F.lit(table.segments)).cast("int").alias("segment"))
+    return rows.filter(F.col("segment").between(first, end - 1)).repartition(max(1, (end - first) // 8), "segment") \
+        .mapInArrow(_fill, "segment int, bits binary")
+
+
 def count_filters(counts: DataFrame, base: float, max_bytes: int) -> Iterator[CountFilter]:
     """Store each n-gram at all levels up to its own, and give the filter in slices of at most ``max_bytes``.
 
-    Segments are filled where their n-grams are; a slice holds one segment at least.
+    A slice holds one segment at least.
     """
-    level = _levels(F.col("n"), base)
-    entries, levels = counts.agg(F.coalesce(F.sum(level.cast("long")), F.lit(0)), F.coalesce(F.max(level), F.lit(0))).first()
-    segments = int(entries * BITS_PER_ENTRY) // SEGMENT_BITS + 1
+    table = _layout(counts, base)
     size = max(1, max_bytes * 8 // SEGMENT_BITS)
-    rows = counts.select("hash", level.alias("level"), F.pmod("hash", F.lit(segments)).cast("int").alias("segment"))
-    for first in range(0, segments, size):
-        end = min(first + size, segments)
-        own = rows.filter(F.col("segment").between(first, end - 1)).repartition(max(1, (end - first) // 8), "segment")
-        bits = np.zeros((end - first, SEGMENT_BITS // 8), np.uint8)
-        for row in own.mapInArrow(_fill, "segment int, bits binary").toLocalIterator():
-            bits[row["segment"] - first] |= np.frombuffer(row["bits"], np.uint8)
-        yield CountFilter(bits.ravel(), base, levels, first, segments)
+    for first in range(0, table.segments, size):
+        yield _gathered(counts, table, first, min(first + size, table.segments))
+
+
+def _gathered(counts: DataFrame, table: CountFilter, first: int, end: int) -> CountFilter:
+    """The slice of the filter from segment ``first`` to before ``end``, brought to the driver."""
+    bits = np.zeros((end - first, SEGMENT_BITS // 8), np.uint8)
+    for row in _filled(counts, table, first, end).toLocalIterator():
+        bits[row["segment"] - first] |= np.frombuffer(row["bits"], np.uint8)
+    return table._replace(bits=bits.ravel(), first=first)
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,26 +250,104 @@ def expected_counts(table: CountFilter) -> np.ndarray:
 
 
 def _known_levels(table: CountFilter, block: Block, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Levels of every token and of its pair with the one before, from this slice and the passes before."""
+    """Levels of every token and of its pair with the one before, unless the rows bring them along."""
+    if "levels" in block.rows.schema.names:
+        return np.frombuffer(b"".join(block.rows.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
     levels = np.empty((len(tokens), 2), np.uint8)
     for column, grams in enumerate((tokens, pairs_of(tokens, offsets))):
         kinds, which = np.unique(grams, return_inverse=True)
         levels[:, column] = stored_levels(table, kinds)[which]
-    if "levels" in block.rows.schema.names:
-        levels += np.frombuffer(b"".join(block.rows.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
     return levels
 
 
-def _note_levels(shared: Shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add to each document the levels that one slice of the filter knows: two bytes a token."""
+def _with_levels(texts: DataFrame, counts: DataFrame, table: CountFilter, size: int) -> DataFrame:
+    """Add to every text the ``levels`` of its tokens and pairs, two bytes a token, from a filter too large to send.
+
+    Texts are taken in blocks. A block's distinct n-grams go to the tasks that
+    hold the filter, ``size`` segments at a time, and one byte comes back for each.
+    """
+    asked = staged(texts.mapInArrow(_questions(table.segments, size),
+                                    "block long, slice int, grams binary, "
+                                    "docs array<struct<doc_id:long,text:string,row:long>>"), "ngram-questions")
+    held = _filled(counts, table, 0, table.segments).select(
+        F.floor(F.col("segment") / size).cast("int").alias("slice"), F.lit(False).alias("asks"),
+        F.col("segment").cast("long").alias("place"), F.col("bits").alias("data"))
+    questions = asked.filter("docs IS NULL").select("slice", F.lit(True).alias("asks"), F.col("block").alias("place"),
+                                                    F.col("grams").alias("data"))
+    told = held.union(questions).repartition(-(-table.segments // size), "slice").sortWithinPartitions("slice", "asks") \
+        .mapInArrow(_answers(table, size), "block long, slice int, levels binary") \
+        .groupBy("block").agg(F.collect_list(F.struct("slice", "levels")).alias("told"))
+    return asked.filter("docs IS NOT NULL").select("block", "docs").join(told, "block") \
+        .mapInArrow(_noted(table.segments, size), "doc_id long, text string, row long, levels binary")
+
+
+def _distinct_grams(block: Block, segments: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct n-grams by slice of the filter, where each slice's begin, the slices, and each token's two n-grams."""
+    tokens, offsets = tokens_of(block)
+    grams, which = np.unique(np.column_stack([tokens, pairs_of(tokens, offsets)]), return_inverse=True)
+    owner = np.mod(grams.view(np.int64), segments) // size
+    order = np.argsort(owner, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    slices, starts = np.unique(owner[order], return_index=True)
+    return grams[order], starts, slices, place[which.reshape(-1, 2)]
+
+
+def _questions(segments: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row with the documents of each block, named by its first row, and one for each slice of the filter it needs."""
 
     def run(batches):
         for block in text_blocks(batches):
-            tokens, offsets = tokens_of(block)
-            levels = _known_levels(shared.value.filter, block, tokens, offsets)
-            noted = [levels[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.record_batch({**{c: block.rows.column(c) for c in ("doc_id", "text", "row")},
-                                   "levels": pa.array(noted, pa.binary())})
+            grams, starts, slices, _ = _distinct_grams(block, segments, size)
+            parts = [part.tobytes() for part in np.split(grams, starts[1:])]
+            docs = [block.rows.select(["doc_id", "text", "row"]).to_pylist()]
+            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("text", pa.string()), ("row", pa.int64())]))
+            name = block.rows.column("row")[0].as_py()
+            yield pa.record_batch({"block": pa.array([name] * (len(parts) + 1), pa.int64()),
+                                   "slice": pa.array([None, *slices.tolist()], pa.int32()),
+                                   "grams": pa.array([None, *parts], pa.binary()),
+                                   "docs": pa.array(docs + [None] * len(parts), kind)})
+
+    return run
+
+
+def _answers(table: CountFilter, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Levels of the n-grams asked for; the segments of a slice arrive before the questions to it."""
+
+    def run(batches):
+        part, held = None, table
+        for batch in batches:
+            out = []
+            for number, asks, place, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != part:
+                    part, bits = number, np.zeros((size, SEGMENT_BITS // 8), np.uint8)
+                    held = table._replace(bits=bits.reshape(-1), first=number * size)
+                if asks:
+                    out.append((place, number, stored_levels(held, np.frombuffer(data, np.uint64)).tobytes()))
+                else:
+                    bits[place - held.first] = np.frombuffer(data, np.uint8)
+            columns = list(zip(*out)) or [()] * 3
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.binary()))],
+                                  names=["block", "slice", "levels"])
+
+    return run
+
+
+def _noted(segments: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The documents of each block with the levels that came back for it."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                docs = pa.RecordBatch.from_struct_array(batch.column("docs").slice(at, 1).flatten())
+                told = sorted(batch.column("told")[at].as_py(), key=lambda part: part["slice"])
+                known = np.frombuffer(b"".join(part["levels"] for part in told), np.uint8)
+                # The block is whole again: its texts are taken together, however long they are.
+                block, = text_blocks([docs], size=1 << 62)
+                levels = known[_distinct_grams(block, segments, size)[3]]
+                _, offsets = tokens_of(block)
+                noted = [levels[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+                yield pa.record_batch({**{c: docs.column(c) for c in docs.schema.names}, "levels": pa.array(noted, pa.binary())})
 
     return run
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -80,32 +81,36 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
     return ones
 
 
-def linked_classes(classes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def linked_classes(classes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT,
+                   key_segments: int | None = None) -> DataFrame:
     """Links between distinct fingerprints at most ``max_distance`` bits apart: columns ``a`` and ``b`` of first ids.
 
     The bits form a ring of ``max_distance + 1`` segments. Of two fingerprints
     within the distance, some segment starts a chain in which, for every
     length, the differences so far stay within that length's share of the
     distance: none in the first segment, at most one in the first two, and so
-    on. The join key is the first two segments of a chain, looked up as they
-    are and with one bit of the second segment set; the longer chains are
-    checked on the joined rows before the whole distance.
-
-    A key with more than ``bucket_limit`` fingerprints (a large group of near
-    copies) is not compared pair by pair: ``_links_by_midpoint`` links all
-    fingerprints that meet in it. Every group stays connected exactly; only
-    links inside such a group may be left out, as they follow from others.
+    on. The join key is the first ``key_segments`` segments of a chain, looked
+    up with all differences that their shares allow; the longer chains are
+    checked on the joined rows before the whole distance. Two segments serve up
+    to some 10^9 fingerprints; by default a larger table has keys of three,
+    so that unrelated fingerprints rarely share one.
+
+    A key with more than ``bucket_limit`` fingerprints is therefore a large
+    group of near copies. It is not compared pair by pair: ``_links_by_midpoint``
+    links all fingerprints that meet in it. Every group stays connected exactly;
+    only links inside such a group may be left out, as they follow from others.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be 0 to 7")
-    keyed = classes.mapInArrow(_chain_keys(max_distance), "key long, member boolean, fingerprint long, first_id long")
+    depth = key_segments or key_length(classes.count(), max_distance)
+    keyed = classes.mapInArrow(_chain_keys(max_distance, depth), "key long, member boolean, fingerprint long, first_id long")
     members = keyed.filter("member").drop("member")
     probes = keyed.filter("NOT member").select("key", F.col("fingerprint").alias("other"),
                                                F.col("first_id").alias("other_id"))
     crowded = staged(members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > bucket_limit)
                      .select("key"), "crowded-keys")
     pairs = members.join(crowded, "key", "left_anti").join(probes, "key") \
-        .filter(_within_budgets(F.col("fingerprint"), F.col("other"), F.shiftright("key", 56), max_distance)) \
+        .filter(_within_budgets(F.col("fingerprint"), F.col("other"), F.shiftright("key", 56), max_distance, depth)) \
         .select(F.col("first_id").alias("a"), F.col("other_id").alias("b"))
     met = keyed.join(crowded, "key", "left_semi").select("fingerprint", "first_id").distinct()
     return pairs.union(_links_by_midpoint(met, max_distance))
@@ -118,28 +123,53 @@ def segments(max_distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def _chain_keys(max_distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def key_length(fingerprints: int, max_distance: int) -> int:
+    """Segments of a join key: two, or three where a random fingerprint would share two with 16 others on average.
+
+    With three segments that holds up to some 10^12 fingerprints; a fourth would need thousands of lookups for each.
+    """
+    ring = segments(max_distance)
+    return 3 if len(ring) > 3 and fingerprints >> 2 * ring[0][1] >= 16 else 2
+
+
+def _allowed(max_distance: int, length: int) -> int:
+    """How many bits may differ in the first ``length`` segments of a chain."""
+    return length * max_distance // len(segments(max_distance))
+
+
+def _key_differences(widths: list[int], max_distance: int) -> list[int]:
+    """All differences of two keys that keep to the share of each of their chains; the first segment has the highest bits."""
+    found = [0]
+    for length, width in enumerate(widths, 1):
+        found = [d << width | sum(1 << b for b in bits) for d in found
+                 for n in range(_allowed(max_distance, length) - d.bit_count() + 1) for bits in combinations(range(width), n)]
+    return found
+
+
+def _chain_keys(max_distance: int, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For each chain start, the key a fingerprint is found under and the keys it looks up.
 
-    Of two fingerprints one bit apart in the second segment, the one without
-    the bit looks up the other, so each pair meets once per chain.
+    Of two fingerprints whose keys differ, the one without the lowest differing
+    bit looks up the other, so each pair meets once per chain.
     """
     ring = segments(max_distance)
+    chains = [(ring + ring)[i:i + depth] for i in range(len(ring))]
+    differences = [_key_differences([w for _, w in chain], max_distance) for chain in chains]
 
     def run(batches):
         for batch in batches:
             prints = batch.column("fingerprint").to_numpy().view(np.uint64)
             rows = np.arange(len(prints))
-            for i, (at, width) in enumerate(ring):
-                after, wide = ring[(i + 1) % len(ring)]
-                head = (prints >> np.uint64(at)) & np.uint64((1 << width) - 1)
-                tail = (prints >> np.uint64(after)) & np.uint64((1 << wide) - 1)
-                start = np.uint64(i << 56) | head << np.uint64(wide)
-                keys, who = [start | tail, start | tail], [rows, rows]
-                for bit in range(wide):
-                    clear = np.flatnonzero(tail >> np.uint64(bit) & np.uint64(1) == 0)
-                    keys.append((start | tail | np.uint64(1 << bit))[clear])
-                    who.append(clear)
+            for i, chain in enumerate(chains):
+                own = np.zeros(len(prints), np.uint64)
+                for at, width in chain:
+                    own = own << np.uint64(width) | (prints >> np.uint64(at)) & np.uint64((1 << width) - 1)
+                start = np.uint64(i << 56)
+                keys, who = [start | own], [rows]
+                for difference in differences[i]:
+                    asking = np.flatnonzero(own & np.uint64(difference & -difference) == 0)
+                    keys.append((start | own ^ np.uint64(difference))[asking])
+                    who.append(asking)
                 who = np.concatenate(who)
                 yield pa.record_batch({"key": np.concatenate(keys).view(np.int64),
                                        "member": np.arange(len(who)) < len(rows),
@@ -149,11 +179,11 @@ def _chain_keys(max_distance: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def _within_budgets(a: Column, b: Column, start: Column, max_distance: int) -> Column:
+def _within_budgets(a: Column, b: Column, start: Column, max_distance: int, depth: int) -> Column:
     """Chain of every length from segment ``start`` within its share of the distance, then the whole distance.
 
-    Fingerprints that agree on both key segments look each other up; the
-    smaller one keeps the pair.
+    Fingerprints that agree on all ``depth`` key segments look each other up;
+    the smaller one keeps the pair.
     """
     ring = segments(max_distance)
     differing = [F.bit_count(a.bitwiseXOR(b).bitwiseAND(F.lit(_signed(((1 << w) - 1) << at)))) for at, w in ring]
@@ -162,13 +192,12 @@ def _within_budgets(a: Column, b: Column, start: Column, max_distance: int) -> C
         so_far, held = F.lit(0), start == i
         for length in range(1, len(ring)):
             so_far = so_far + differing[(i + length - 1) % len(ring)]
-            if length > 2:
-                held = held & (so_far <= length * max_distance // len(ring))
+            if length > depth:
+                held = held & (so_far <= _allowed(max_distance, length))
+            if length == depth:
+                held = held & ((so_far > 0) | (a < b))
         chains = chains | held
-    at_start = F.lit(False)
-    for i in range(len(ring)):
-        at_start = at_start | ((start == i) & (differing[(i + 1) % len(ring)] == 1))
-    return (at_start | (a < b)) & chains & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)
+    return chains & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)
 
 
 def _signed(mask: int) -> int:

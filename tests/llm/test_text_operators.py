@@ -99,8 +99,9 @@ def test_linked_fingerprints_match_all_pairs_for_every_distance_and_bucket_limit
     values = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(25)})
     classes = spark.createDataFrame([(v - (v >> 63 << 64), i) for i, v in enumerate(values)],
                                     "fingerprint long, first_id long").cache()
-    for distance, limit in ((0, 256), (1, 256), (2, 2), (3, 2), (3, 256), (4, 2), (4, 256), (7, 256)):
-        pairs = {tuple(sorted(r)) for r in simhash.linked_classes(classes, distance, limit).collect()}
+    for distance, limit, depth in ((0, 256, None), (1, 256, None), (2, 2, None), (3, 2, None), (3, 256, 3), (4, 2, 3), (4, 256, None),
+                                   (4, 256, 3), (7, 256, None), (7, 256, 3)):
+        pairs = {tuple(sorted(r)) for r in simhash.linked_classes(classes, distance, limit, depth).collect()}
         real = {(a, b) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= distance}
         real = {tuple(sorted(p)) for p in real}
         assert pairs <= real
@@ -110,6 +111,11 @@ def test_linked_fingerprints_match_all_pairs_for_every_distance_and_bucket_limit
         assert by_pair == groups(range(len(values)), lambda a, b: tuple(sorted((a, b))) in real)
 
 
+def test_keys_of_fingerprints_grow_with_the_table():
+    assert [simhash.key_length(n, 4) for n in (0, 10 ** 8, 10 ** 10, 10 ** 12)] == [2, 2, 3, 3]
+    assert simhash.key_length(10 ** 15, 0) == 2
+
+
 def test_repeated_passages_are_cut_at_their_offsets(spark):
     rng = random.Random(5)
     passage = sentence(rng, 60)
