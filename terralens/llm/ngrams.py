@@ -266,19 +266,15 @@ def _with_levels(texts: DataFrame, counts: DataFrame, table: CountFilter, size:
     Texts are taken in blocks. A block's distinct n-grams go to the tasks that
     hold the filter, ``size`` segments at a time, and one byte comes back for each.
     """
-    asked = staged(texts.mapInArrow(_questions(table.segments, size),
-                                    "block long, slice int, grams binary, "
-                                    "docs array<struct<doc_id:long,text:string,row:long>>"), "ngram-questions")
+    blocks = staged(texts.mapInArrow(_packed, "block long, docs array<struct<doc_id:long,text:string,row:long>>"), "text-blocks")
     held = _filled(counts, table, 0, table.segments).select(
         F.floor(F.col("segment") / size).cast("int").alias("slice"), F.lit(False).alias("asks"),
         F.col("segment").cast("long").alias("place"), F.col("bits").alias("data"))
-    questions = asked.filter("docs IS NULL").select("slice", F.lit(True).alias("asks"), F.col("block").alias("place"),
-                                                    F.col("grams").alias("data"))
+    questions = blocks.mapInArrow(_questions(table.segments, size), "slice int, asks boolean, place long, data binary")
     told = held.union(questions).repartition(-(-table.segments // size), "slice").sortWithinPartitions("slice", "asks") \
         .mapInArrow(_answers(table, size), "block long, slice int, levels binary") \
         .groupBy("block").agg(F.collect_list(F.struct("slice", "levels")).alias("told"))
-    return asked.filter("docs IS NOT NULL").select("block", "docs").join(told, "block") \
-        .mapInArrow(_noted(table.segments, size), "doc_id long, text string, row long, levels binary")
+    return blocks.join(told, "block").mapInArrow(_noted(table.segments, size), "doc_id long, text string, row long, levels binary")
 
 
 def _distinct_grams(block: Block, segments: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -293,20 +289,30 @@ def _distinct_grams(block: Block, segments: int, size: int) -> tuple[np.ndarray,
     return grams[order], starts, slices, place[which.reshape(-1, 2)]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the documents of each block, named by its first row."""
+    for block in text_blocks(batches):
+        docs = block.rows.select(["doc_id", "text", "row"]).to_struct_array()
+        yield pa.record_batch({"block": block.rows.column("row").slice(0, 1),
+                               "docs": pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)})
+
+
+def _unpacked(batch: pa.RecordBatch, at: int) -> Block:
+    """A block again as it was packed, with the texts together however long they are."""
+    docs = pa.RecordBatch.from_struct_array(batch.column("docs").slice(at, 1).flatten())
+    return next(text_blocks([docs], size=1 << 62))
+
+
 def _questions(segments: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row with the documents of each block, named by its first row, and one for each slice of the filter it needs."""
+    """For each block, one row of distinct n-grams for every slice of the filter that they fall into."""
 
     def run(batches):
-        for block in text_blocks(batches):
-            grams, starts, slices, _ = _distinct_grams(block, segments, size)
-            parts = [part.tobytes() for part in np.split(grams, starts[1:])]
-            docs = [block.rows.select(["doc_id", "text", "row"]).to_pylist()]
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("text", pa.string()), ("row", pa.int64())]))
-            name = block.rows.column("row")[0].as_py()
-            yield pa.record_batch({"block": pa.array([name] * (len(parts) + 1), pa.int64()),
-                                   "slice": pa.array([None, *slices.tolist()], pa.int32()),
-                                   "grams": pa.array([None, *parts], pa.binary()),
-                                   "docs": pa.array(docs + [None] * len(parts), kind)})
+        for batch in batches:
+            for at in range(batch.num_rows):
+                grams, starts, slices, _ = _distinct_grams(_unpacked(batch, at), segments, size)
+                yield pa.record_batch({"slice": slices.astype(np.int32), "asks": np.ones(len(slices), bool),
+                                       "place": np.full(len(slices), batch.column("block")[at].as_py()),
+                                       "data": pa.array([part.tobytes() for part in np.split(grams, starts[1:])], pa.binary())})
 
     return run
 
@@ -339,15 +345,13 @@ def _noted(segments: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches):
         for batch in batches:
             for at in range(batch.num_rows):
-                docs = pa.RecordBatch.from_struct_array(batch.column("docs").slice(at, 1).flatten())
+                block = _unpacked(batch, at)
                 told = sorted(batch.column("told")[at].as_py(), key=lambda part: part["slice"])
                 known = np.frombuffer(b"".join(part["levels"] for part in told), np.uint8)
-                # The block is whole again: its texts are taken together, however long they are.
-                block, = text_blocks([docs], size=1 << 62)
                 levels = known[_distinct_grams(block, segments, size)[3]]
                 _, offsets = tokens_of(block)
                 noted = [levels[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-                yield pa.record_batch({**{c: docs.column(c) for c in docs.schema.names}, "levels": pa.array(noted, pa.binary())})
+                yield block.rows.append_column("levels", pa.array(noted, pa.binary()))
 
     return run
 
