@@ -34,17 +34,20 @@ class Shared:
     """A value that every worker gets once, together with the code of its class.
 
     Spark's own broadcast names the class only, which workers without this
-    package could not find.
+    package could not find. Arrays are sent beside the rest and used where they
+    arrive, read-only, so that a worker never holds them twice.
     """
 
     def __init__(self, spark: SparkSession, value: Any):
-        self._sent = spark.sparkContext.broadcast([cloudpickle.dumps(value), None])
+        arrays: list[pickle.PickleBuffer] = []
+        code = cloudpickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+        self._sent = spark.sparkContext.broadcast([code, [a.raw().tobytes() for a in arrays]])
 
     @property
     def value(self) -> Any:
         held = self._sent.value
         if held[0] is not None:
-            held[:] = [None, pickle.loads(held[0])]
+            held[:] = [None, pickle.loads(held[0], buffers=held[1])]
         return held[1]
 
     def unpersist(self) -> None:
