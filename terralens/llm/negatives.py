@@ -61,12 +61,17 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5,
     groups = max(1, -(-anchors // BLOCK))
     numbered = rows.withColumns({"part": F.pmod(F.xxhash64("vec_id"), F.lit(parts)),
                                  "group": F.pmod(F.xxhash64("vec_id"), F.lit(groups))})
+
+    def every(count: int) -> Column:
+        # The type of part and group: values of another type are dealt out differently and would miss their counterparts.
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
     asked = numbered.filter("anchor").select("vec_id", "label", "size", "group", "v") \
         .toDF("anchor_id", "label", "size", "group", "v")  # new columns, as both sides stem from one table
 
     def best(questions: DataFrame, keys: list[str], k: int, same: bool) -> DataFrame:
-        left = questions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        right = numbered.drop("group").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        left = questions.withColumn("part", every(parts))
+        right = numbered.drop("group").withColumn("group", every(groups))
         found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
             _best_rows(k, low, high, same),
             "anchor_id long, positive_id long, positive_score long, found_id long, found_score long")

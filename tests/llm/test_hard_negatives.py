@@ -47,3 +47,19 @@ def test_mined_negatives_follow_the_definition(spark, monkeypatch, block):
     want = sorted(mined(rows, lambda i: i % 10 == 0))
     assert len(want) > 100 and sorted(map(tuple, got.collect())) == want
     assert negatives.mine_hard_negatives(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_anchors_meet_all_rows_in_many_partitions(spark, monkeypatch):
+    """Small tables come together in one partition, which hides blocks that are dealt to different ones."""
+    monkeypatch.setattr(negatives, "BLOCK", 40)
+    rng = np.random.default_rng(4)
+    rows = [(i, int(rng.integers(3)), v.tolist()) for i, v in enumerate(rng.normal(0.1, 0.3, (150, 8)).round(1))]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = negatives.mine_hard_negatives(frame, F.col("vec_id") % 3 == 0).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, got)) == sorted(mined(rows, lambda i: i % 3 == 0))
