@@ -109,7 +109,8 @@ def linked_classes(classes: DataFrame, max_distance: int, bucket_limit: int = BU
                                                F.col("first_id").alias("other_id"))
     crowded = staged(members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > bucket_limit)
                      .select("key"), "crowded-keys")
-    pairs = members.join(crowded, "key", "left_anti").join(probes, "key") \
+    # Spark takes the keys to be as small as the fingerprints they are made from, and would broadcast them all.
+    pairs = members.join(crowded, "key", "left_anti").join(probes.hint("merge"), "key") \
         .filter(_within_budgets(F.col("fingerprint"), F.col("other"), F.shiftright("key", 56), max_distance, depth)) \
         .select(F.col("first_id").alias("a"), F.col("other_id").alias("b"))
     met = keyed.join(crowded, "key", "left_semi").select("fingerprint", "first_id").distinct()
@@ -218,7 +219,7 @@ def _links_by_midpoint(classes: DataFrame, max_distance: int) -> DataFrame:
     hubs = spots.filter("inner").groupBy("spot").agg(F.min("first_id").alias("hub"), F.count("*").alias("n"))
     if near == far:
         hubs = hubs.filter("n > 1")
-    return spots.join(hubs, "spot").filter("first_id <> hub").select(
+    return spots.join(hubs.hint("merge"), "spot").filter("first_id <> hub").select(
         F.col("first_id").alias("a"), F.col("hub").alias("b")).distinct()
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from terralens.llm import decontaminate, lines, ngrams, passages, quality, sharding, simhash
 
@@ -111,6 +112,15 @@ def test_linked_fingerprints_match_all_pairs_for_every_distance_and_bucket_limit
         assert by_pair == groups(range(len(values)), lambda a, b: tuple(sorted((a, b))) in real)
 
 
+def test_keys_looked_up_are_never_broadcast(spark, capsys):
+    """A fingerprint has dozens of keys, far more rows than Spark expects; a broadcast would gather them in the driver."""
+    classes = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("first_id"))
+    simhash.linked_classes(classes, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "SortMergeJoin [spot" in plan
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
+
+
 def test_keys_of_fingerprints_grow_with_the_table():
     assert [simhash.key_length(n, 4) for n in (0, 10 ** 8, 10 ** 10, 10 ** 12)] == [2, 2, 3, 3]
     assert simhash.key_length(10 ** 15, 0) == 2
