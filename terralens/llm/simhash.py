@@ -39,7 +39,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4, bu
     parts = connected_components(linked_classes(classes, max_distance, bucket_limit))
     named = classes.join(parts, classes["first_id"] == parts["id"], "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:
