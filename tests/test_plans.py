@@ -3,6 +3,7 @@ and no job runs Python per row or pairs rows without a key."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -59,6 +60,16 @@ def test_name_join_reads_name_positions_from_a_narrow_scan_and_limits_nothing(sp
     assert "TakeOrderedAndProject" not in text and "GlobalLimit" not in text
 
 
+def test_flat_build_shuffles_whole_records_once(spark):
+    assert whole_record_shuffles(jobs.build_country_data(spark, data_dir("sf0.001"))) == 1
+
+
+def whole_record_shuffles(df) -> int:
+    """Shuffles whose rows hold more of a profile record than its name and its carried values."""
+    rows = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(df))
+    return sum("startOfWeek#" in columns or "record#" in columns for columns in rows)
+
+
 def test_views_answer_sql(spark, tmp_path):
     names = jobs.register_views(spark, data_dir("sf0.001"))
     assert {"profile_feed", "country_data", "built_country_data", "countries"} <= set(names)
