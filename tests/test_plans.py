@@ -60,8 +60,9 @@ def test_name_join_reads_name_positions_from_a_narrow_scan_and_limits_nothing(sp
     assert "TakeOrderedAndProject" not in text and "GlobalLimit" not in text
 
 
-def test_flat_build_shuffles_whole_records_once(spark):
-    assert whole_record_shuffles(jobs.build_country_data(spark, data_dir("sf0.001"))) == 1
+@pytest.mark.parametrize("name", ["build_country_data", "build_countries"])
+def test_numbered_builds_shuffle_whole_records_once(spark, name):
+    assert whole_record_shuffles(getattr(jobs, name)(spark, data_dir("sf0.001"))) == 1
 
 
 def whole_record_shuffles(df) -> int:
