@@ -18,6 +18,8 @@ PROBES = 4
 BITS_PER_ENTRY = 5.8
 # The filter is built in segments, each by one task; an n-gram has all its bits in one of them.
 SEGMENT_BITS = 1 << 20
+# Segments that one task holds when n-grams are sent to the filter: 4 MB, and as many tasks as the filter needs.
+SLICE_SEGMENTS = 32
 PAIR = np.uint64(0x9FB21C651E98DF25)
 LEVEL = 0xA0761D6478BD642F
 END = np.uint64(0x452821E638D01377)
@@ -74,8 +76,8 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
     token that training lacks, w is 0. All single tokens and all pairs are
     stored, so the filter grows with the corpus. A filter of at most
     ``max_filter_bytes`` is sent to the workers. A larger one stays where it was
-    filled, in slices of that size, and the texts' distinct n-grams are sent to
-    it instead. Either way the texts are read once, and the scores are the same.
+    filled, in small slices, and the texts' distinct n-grams are sent to it
+    instead. Either way the texts are read once, and the scores are the same.
     """
     counts = staged(_counts(numbered_texts(training, id_col, text_col)), "ngram-counts")
     single = counts.filter("size = 1")
@@ -86,7 +88,7 @@ def score_texts(docs: DataFrame, training: DataFrame, pair_weight: float = 0.3,
     if table.segments * SEGMENT_BITS <= max_filter_bytes * 8:
         table = _gathered(counts, table, 0, table.segments)
     else:
-        rows = _with_levels(rows, counts, table, max(1, max_filter_bytes * 8 // SEGMENT_BITS))
+        rows = _with_levels(rows, counts, table, min(SLICE_SEGMENTS, max(1, max_filter_bytes * 8 // SEGMENT_BITS)))
     shared = Shared(docs.sparkSession, Model(table, known, known_counts, tokens, types))
     scored = staged(rows.mapInArrow(_scores(shared, pair_weight, smoothing),
                                     "doc_id long, row long, n_tokens long, n_known long, base_score double, "
@@ -323,8 +325,9 @@ def _answers(table: CountFilter, size: int) -> Callable[[Iterator[pa.RecordBatch
     def run(batches):
         part, held = None, table
         for batch in batches:
-            out = []
-            for number, asks, place, data in zip(*(column.to_pylist() for column in batch.columns)):
+            out, sent = [], batch.column("data")
+            for at, (number, asks, place) in enumerate(zip(*(column.to_pylist() for column in batch.columns[:3]))):
+                data = sent[at].as_buffer()  # where it arrived: a batch of questions is large
                 if number != part:
                     part, bits = number, np.zeros((size, SEGMENT_BITS // 8), np.uint8)
                     held = table._replace(bits=bits.reshape(-1), first=number * size)

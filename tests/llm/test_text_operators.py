@@ -329,6 +329,16 @@ def test_scores_do_not_depend_on_the_slices_of_the_filter(spark, monkeypatch):
         cloudpickle.unregister_pickle_by_value(ngrams)
 
 
+def test_a_task_holds_a_small_slice_of_a_large_filter(spark, monkeypatch):
+    large = ngrams.CountFilter(np.zeros(0, np.uint8), 1.5, 5, 0, 5000)
+    sizes = []
+    monkeypatch.setattr(ngrams, "_layout", lambda counts, base: large)
+    monkeypatch.setattr(ngrams, "_with_levels", lambda rows, counts, table, size: sizes.append(size) or rows)
+    docs = frame(spark, [(1, "a b c")])
+    assert ngrams.score_texts(docs, docs).count() == 1
+    assert len(sizes) == 1 and sizes[0] * ngrams.SEGMENT_BITS // 8 <= 4 << 20
+
+
 def test_quality_model_learns_lines_and_scores_odd_texts(spark):
     rng = random.Random(11)
     rows, labels = [], []
