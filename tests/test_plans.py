@@ -65,6 +65,15 @@ def test_numbered_builds_shuffle_whole_records_once(spark, name):
     assert whole_record_shuffles(getattr(jobs, name)(spark, data_dir("sf0.001"))) == 1
 
 
+@pytest.mark.parametrize("name", ["build_country_data", "build_countries"])
+def test_numbered_builds_share_the_shuffles_of_names(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Profile records: whole, their names, and where names occur. Geography records: once.
+    assert final.count("FileScan parquet") == 4
+
+
 def whole_record_shuffles(df) -> int:
     """Shuffles whose rows hold more of a profile record than its name and its carried values."""
     rows = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(df))
