@@ -17,6 +17,8 @@ from terralens.llm.blocks import mix, stretch_hashes, text_blocks
 from terralens.llm.staging import extended, without
 
 SPACE, BREAK = 0x20, 0x0A
+# Lattices take some 200 bytes for each byte of text, so a worker holds those of a small block at a time.
+SAMPLE_BYTES = 1 << 18
 
 
 class Vocabulary:
@@ -51,7 +53,7 @@ class Vocabulary:
                     states.setdefault(texts[i][:n], len(states))
                 ends[states[texts[i]]] = i
         self.weights[self.byte_ids] = self.weights[self.weights > 0].min()
-        self.child = np.zeros((len(states), 256), np.int32)
+        self.child = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
         for text, state in states.items():
             if text:
                 self.child[states[text[:-1]], text[-1]] = state
@@ -139,7 +141,7 @@ def decode(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 def _sample(model: Broadcast, alpha: float, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         vocabulary = Vocabulary(model.value, alpha)
-        for block in text_blocks(batches, "__text"):
+        for block in text_blocks(batches, "__text", SAMPLE_BYTES):
             data, bounds = _with_spaces(block.data, block.offsets)
             starts = _unit_starts(data, bounds)
             firsts = np.searchsorted(starts, bounds)

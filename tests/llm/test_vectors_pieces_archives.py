@@ -4,10 +4,12 @@ import base64
 import hashlib
 import os
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -96,6 +98,23 @@ def test_sampled_pieces_decode_to_the_text_and_follow_the_seed(spark):
     assert pieces.encode_samples(docs.limit(0), MODEL).count() == 0
 
 
+def test_encoding_needs_little_memory_for_many_different_words():
+    class Model:
+        with open(MODEL, "rb") as file:
+            value = file.read()
+
+    rng = np.random.default_rng(4)
+    letters = rng.choice(list("abcdefghijklmnopqrst     "), (500, 4000))
+    batch = pa.record_batch({"__seed": np.arange(500), "__null": np.zeros(500, bool), "__text": ["".join(x) for x in letters]})
+    encode = pieces._sample(Model, 1.0, 0)
+    next(encode(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in encode(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 500 and peak < 160 << 20
+
+
 def test_segmentations_are_drawn_by_their_weight():
     with open(MODEL, "rb") as file:
         vocabulary = pieces.Vocabulary(file.read(), 0.5)
