@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terralens.functions.names import comparable
 from terralens.plans.build import RUN
+from terralens.plans.loads import stage
 from terralens.plans.runs import GEOGRAPHY, PROFILE, first_landed_names, unmatched_feed_records
 
 
@@ -21,8 +22,11 @@ def _segments(name: Column, parts: int) -> Column:
 def _stretches_met(name: Column, max_distance: int) -> Column:
     """Every stretch that ``_segments`` may give for a name within ``max_distance`` and that this name holds unchanged.
 
-    A stretch moves by at most the number of edits, and the lengths of the two
-    names differ by at most that number.
+    The lengths of the two names differ by at most the number of edits. With at
+    most ``max_distance`` edits, some stretch ``i`` (from 0) is unchanged, has
+    ``i`` edits before it and no more than ``max_distance - i`` after it: the first up
+    to whose end there are no more than ``i``. So only shifts that so few edits
+    on either side can cause are looked at.
     """
     parts, shifts = max_distance + 1, range(-max_distance, max_distance + 1)
     out = []
@@ -32,7 +36,7 @@ def _stretches_met(name: Column, max_distance: int) -> Column:
             start, end = F.floor(n * i / parts).cast("int"), F.floor(n * (i + 1) / parts).cast("int")
             out += [F.when((n >= 0) & (start + shift >= 0) & (end + shift <= F.length(name)), F.struct(
                 n.alias("length"), F.lit(i).alias("part"), F.substring(name, start + shift + 1, end - start).alias("text")))
-                for shift in shifts]
+                for shift in shifts if abs(shift) <= i and abs(shift + longer) <= max_distance - i]
     return F.array_distinct(F.array_compact(F.array(*out)))
 
 
@@ -57,11 +61,13 @@ def suggest_name_matches(profile: DataFrame, geography: DataFrame, max_distance:
 
     Case and surplus white space make no difference. ``free`` tells whether no
     record of the dropped record's own feed has the suggested name already.
-    Names are compared once per run, however many records carry them.
+    Names are compared once per run, however many records carry them. The
+    dropped records and the names given are each written down once, as several
+    steps read them.
     """
-    records = unmatched_feed_records(profile, geography).withColumn("name", comparable("commonName"))
-    given = first_landed_names(profile, PROFILE).unionByName(first_landed_names(geography, GEOGRAPHY)) \
-        .select(RUN, "feed", "commonName").distinct()
+    records = stage(unmatched_feed_records(profile, geography).withColumn("name", comparable("commonName")))
+    given = stage(first_landed_names(profile, PROFILE).unionByName(first_landed_names(geography, GEOGRAPHY))
+                  .select(RUN, "feed", "commonName").distinct())
     other_feed = F.when(F.col("feed") == PROFILE, GEOGRAPHY).otherwise(PROFILE)
     offered = given.select(RUN, other_feed.alias("feed"), F.col("commonName").alias("suggestion"),
                            comparable("commonName").alias("other")).filter("other IS NOT NULL")

@@ -55,6 +55,13 @@ def test_similar_names_miss_no_pair(spark):
         assert all((n, n) in got for n in names)
 
 
+def test_names_are_looked_up_under_few_stretches(spark):
+    frame = spark.createDataFrame([("".join(map(chr, range(97, 97 + n))),) for n in range(9, 27)], "name string")
+    for most, expected in [(1, 6), (2, 19)]:
+        found = frame.select(F.size(spelling._stretches_met(F.col("name"), most)).alias("n")).agg(F.max("n")).first()[0]
+        assert found <= expected
+
+
 def test_paths_of_any_json():
     text = '{"a":{"b":[1,[true,null],{"c":"x"}]},"currencies":{"EUR":{"name":"e"},"":1},"A":{},"r":1,"r":"s"}'
     assert paths_and_types(text) == {
