@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from terralens import jobs
 from terralens.operators.joins import as_of_join
 from terralens.operators.ranking import rank_all
-from terralens.plans import destinations, percentiles, repair, spelling
+from terralens.plans import destinations, percentiles, repair, spelling, territories
 from terralens.functions import list_to_text
 from terralens.sources.shapes import paths_and_types
 from terralens.streaming import alerts
@@ -62,6 +62,20 @@ def test_names_are_looked_up_under_few_stretches(spark):
         assert found <= expected
 
 
+def test_currency_periods_store_no_more_of_a_territory_than_they_compare(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(territories, "stage", lambda df: stored.append(df.columns) or df)
+    day = [T0 + dt.timedelta(days=i) for i in range(4)]
+    versions = spark.createDataFrame(
+        [(1, 1, "One", "EUR", day[0], day[2]), (1, 2, "One", "USD", day[2], None), (2, 1, "Two", "EUR", day[1], None)],
+        "territory_id long, version long, commonName string, currencyCode string, valid_from timestamp, valid_to timestamp")
+    places = spark.createDataFrame([(1, "R", "S", 5), (2, "R", "S", 6)],
+                                   "territory_id long, region string, subregion string, population long")
+    got = territories.shared_currency_periods(versions, places).collect()
+    assert [tuple(r) for r in got] == [(1, 2, "EUR", day[1], day[2])]
+    assert [sorted(c) for c in stored] == [["currencyCode", "region", "subregion", "territory_id", "used_from", "used_to"]]
+
+
 def test_paths_of_any_json():
     text = '{"a":{"b":[1,[true,null],{"c":"x"}]},"currencies":{"EUR":{"name":"e"},"":1},"A":{},"r":1,"r":"s"}'
     assert paths_and_types(text) == {
